@@ -62,3 +62,36 @@ def local_os_path(path: str) -> str:
 
 __all__ = ["RECOMMENDED_CONF", "local_session", "checkpoint_root", "scratch_path",
            "is_local_path", "local_os_path"]
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package=None) -> None:
+    """Make a package importable in executor Python workers (once per context).
+
+    Code that runs inside tasks (mapInArrow fetchers) needs the package on
+    every executor.  Deployments normally install it or pass --py-files; this
+    zips the package the driver imported and adds it with addPyFile, which
+    Spark distributes to the executors itself.
+    """
+    import importlib
+    import os
+    import zipfile
+
+    package = package or importlib.import_module(__name__.split(".")[0])
+    app = spark.sparkContext.applicationId
+    key = (app, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    parent = os.path.dirname(root)
+    out = os.path.join(tempfile.mkdtemp(prefix="ridegrid-code-"), f"{package.__name__}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(out)
+    _SHIPPED.add(key)
