@@ -72,7 +72,7 @@ def union_by_position(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b), frames)
 
 
-def approx_distinct_rows(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct rows (all columns), without a shuffle of rows.
 
     A HyperLogLog++ sketch over the whole row: each task builds a partial
