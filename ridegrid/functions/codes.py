@@ -19,7 +19,7 @@ def _is_numeric(mapping: Mapping) -> bool:
 
 def numeric_key(col: Column) -> Column:
     """The code as a double; text that is not a number becomes NULL."""
-    return col.cast("string").try_cast("double")
+    return col.try_cast("double")
 
 
 def _lookup(col: Column, mapping: Mapping) -> Column:

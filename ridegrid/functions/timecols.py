@@ -45,8 +45,9 @@ def nearest_hour(ts: Column, ties: str = "up") -> Column:
         raise ValueError(f"ties must be 'up' or 'even', not {ties!r}")
     ts = wall_clock(ts)
     shifted = ts + F.expr("INTERVAL 30 MINUTES")
-    up = F.make_timestamp_ntz(F.year(shifted), F.month(shifted), F.dayofmonth(shifted),
-                              F.hour(shifted), F.lit(0), F.lit(0))
+    # Drop the minutes and seconds (with fraction): pure microsecond arithmetic.
+    up = shifted - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(shifted),
+                                      F.extract(F.lit("SECOND"), shifted))
     if ties == "up":
         return up
     is_tie = (F.minute(ts) == 30) & (F.extract(F.lit("SECOND"), ts) == 0)

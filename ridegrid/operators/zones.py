@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridegrid.operators.sizing import MAX_BROADCAST_ZONES, bounded_broadcast
+from ridegrid.operators.sizing import MAX_BROADCAST_ZONES, fits
 from ridegrid.vocab import (DROPOFF_ID, DROPOFF_ROLE, PICKUP_ID, PICKUP_ROLE,
                             ZONE_ATTRIBUTE_SUFFIXES, ZONE_ATTRIBUTES, ZONE_KEY)
 
@@ -36,18 +36,22 @@ def prefix_dimension(zones: DataFrame, role: str) -> DataFrame:
 
 
 def attach_zone(trips: DataFrame, zones: DataFrame, role: str, how: str = "left",
-                keep_key: bool = False, broadcast_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
+                keep_key: bool = False, broadcast_rows: int = MAX_BROADCAST_ZONES,
+                small: bool | None = None) -> DataFrame:
     """Join one zone role to the trips on <role>ID = LocationID.
 
     how="left" keeps trips with an unknown or NULL zone (NULL attributes);
     how="inner" drops them.  A repeated zone line repeats its trips.  IDs are
     compared as numbers.  keep_key keeps the matched lookup key column.
+    small says whether the zones fit a broadcast; it is checked when None.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"how must be 'left' or 'inner', not {how!r}")
     key = lookup_key(role)
     dim = prefix_dimension(zones, role).withColumnRenamed(ZONE_KEY, key)
-    dim = bounded_broadcast(dim, broadcast_rows)
+    if small is None:
+        small = fits(zones, broadcast_rows)
+    dim = F.broadcast(dim) if small else dim
     joined = trips.join(dim, F.col(ROLE_ID_COLUMNS[role]) == F.col(key), how)
     return joined if keep_key else joined.drop(key)
 
@@ -55,5 +59,6 @@ def attach_zone(trips: DataFrame, zones: DataFrame, role: str, how: str = "left"
 def attach_zones(trips: DataFrame, zones: DataFrame, how: str = "left",
                  keep_keys: bool = False) -> DataFrame:
     """Pickup zone then drop-off zone attributes, from one lookup in two roles."""
-    out = attach_zone(trips, zones, PICKUP_ROLE, how, keep_keys)
-    return attach_zone(out, zones, DROPOFF_ROLE, how, keep_keys)
+    small = fits(zones, MAX_BROADCAST_ZONES)
+    out = attach_zone(trips, zones, PICKUP_ROLE, how, keep_keys, small=small)
+    return attach_zone(out, zones, DROPOFF_ROLE, how, keep_keys, small=small)

@@ -24,8 +24,15 @@ from ridegrid.sinks.dataset import read_by_month, save_by_month
 
 
 def enrich_stream(trips: DataFrame, zones: DataFrame, hourly: DataFrame,
-                  how: str = "left", ties: str = "up") -> DataFrame:
-    """Enriched trips as they arrive; zones and readings are static tables."""
+                  how: str = "left", ties: str = "up", keep_static: bool = True) -> DataFrame:
+    """Enriched trips as they arrive; zones and readings are static tables.
+
+    The static sides are re-joined in every micro-batch; keep_static caches
+    them (they are small and size-checked) so feed bodies are parsed once
+    rather than once per batch.
+    """
+    if keep_static:
+        zones, hourly = zones.cache(), hourly.cache()
     return enrich_trips(trips, zones, hourly, how, ties)
 
 
