@@ -1,4 +1,4 @@
-"""Plain SQL statements of what several table jobs return.
+"""SQL statements of what the table jobs return.
 
 Each constant is standard SQL over the input tables registered as views under
 their table names (trip_records, taxi_zones, weather_responses, listing_pages,

@@ -8,7 +8,7 @@ from ridegrid.operators.enrich import enrich_trips, transform_trips
 from ridegrid.operators.weather import attach_weather, flatten_hourly, transform_weather
 from ridegrid.operators.zones import attach_zone, attach_zones, prefix_dimension
 from ridegrid.plans import jobs
-from ridegrid.plans import reference_sql as sql
+from ridegrid.plans import sql_statements as sql
 
 TRIP_SCHEMA = ("VendorID int, tpep_pickup_datetime timestamp_ntz, "
                "tpep_dropoff_datetime timestamp_ntz, RatecodeID bigint, "
@@ -147,7 +147,7 @@ SQL_CHECKED = [
 
 @pytest.mark.parametrize("name,query", SQL_CHECKED, ids=[n for n, _ in SQL_CHECKED])
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_jobs_match_reference_sql(spark, data_dir, name, query, sf):
+def test_jobs_match_sql_statements(spark, data_dir, name, query, sf):
     folder = f"{data_dir}/{sf}"
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is absent")
