@@ -184,7 +184,9 @@ def _merged_ranges(covered: DataFrame) -> DataFrame:
     """Per target and month, the union of the runs' day ranges as disjoint ranges."""
     w = Window.partitionBy("target_path", "month").orderBy("start_day", "end_day")
     reach = F.max("end_day").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = covered.withColumn(
+    # Requested ranges repeat; removing repeats first (map-side) keeps a busy
+    # target and month from sorting one row per request.
+    starts = covered.select("target_path", "month", "start_day", "end_day").distinct().withColumn(
         "new_range", F.when(reach.isNull() | (F.col("start_day") > F.date_add(reach, 1)), 1)
         .otherwise(0))
     numbered = starts.withColumn(
@@ -198,7 +200,7 @@ def requested_batches(runs: DataFrame, trips: DataFrame, zones: DataFrame,
     """Distinct enriched rows each target would hold after all its valid runs.
 
     Equivalent to running run_trip_etl for every valid run (in any order) but
-    computed once: a trip of file month m, whose pickup hour falls on day d,
+    computed once, with no job per request: a trip of file month m, whose pickup hour falls on day d,
     is stored for a target with weather when some run of that target loads m
     and covers d, and without weather when some run loads m but does not
     cover d.  trips must carry file_month (first day of its file's month).
@@ -256,7 +258,7 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
     targets = [r[0] for r in stored.select("target_path").distinct().collect()]
     for target in sorted(targets):
         batch = stored.filter(F.col("target_path") == target).drop("target_path")
-        shapes[target] = save(batch, resolve_target(target), distinct_first=True)
+        shapes[target] = save(batch, resolve_target(target))
     return shapes
 
 
