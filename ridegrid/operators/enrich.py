@@ -63,3 +63,20 @@ def enrich_trips(trips: DataFrame, zones: DataFrame, hourly: DataFrame,
     the even hour.  An input of N columns gives N + 12 columns.
     """
     return drop_working_columns(joined_trips(trips, zones, hourly, how, ties, unmapped))
+
+
+def late_trip_rows(trips: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Trips whose pickup lies outside the month named by their file.
+
+    One row per file and pickup month: source_file, pickup_month (first day)
+    and n_rows.  Such rows are kept by every job; they explain trips with no
+    weather, since each run fetches weather for its own days only.
+    """
+    from ridegrid.functions.text import file_month_start, file_month_text
+
+    file_month = file_month_start(file_month_text(F.col(file_column)))
+    pickup_month = F.trunc(F.to_date(wall_clock(F.col(PICKUP_RAW))), "MM")
+    return (trips.select(F.col(file_column), file_month.alias("_file_month"),
+                         pickup_month.alias("pickup_month"))
+            .filter(~F.col("pickup_month").eqNullSafe(F.col("_file_month")))
+            .groupBy(file_column, "pickup_month").agg(F.count(F.lit(1)).alias("n_rows")))

@@ -76,26 +76,29 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def flatten_hourly(responses: DataFrame, with_position: bool = False) -> DataFrame:
+def flatten_hourly(responses: DataFrame, with_position: bool = False,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per days[].hours[] element of each successful response.
 
     Only status 200 bodies that are JSON objects count.  A missing or null
     days or hours list gives no rows; repeated hours stay.  Columns: the nine
     hour fields (datetime is the hour's time text) and day, the parent day's
-    datetime text.  with_position adds the day and hour positions.
+    datetime text.  with_position adds the day and hour positions; keep
+    carries envelope columns (e.g. response_id) to every hourly row.
     """
     ok = responses.filter(F.col("status") == 200)
-    days = ok.select(*([F.col("window_start")] if with_position else []),
-                     F.posexplode(_days(F.col("body"))).alias("day_pos", "d"))
+    envelope = list(keep) + (["window_start"] if with_position and "window_start" not in keep
+                             else [])
+    days = ok.select(*envelope, F.posexplode(_days(F.col("body"))).alias("day_pos", "d"))
     hours = days.select(
-        *(["window_start", "day_pos"] if with_position else []),
+        *envelope, *(["day_pos"] if with_position else []),
         F.col("d").getField("datetime").alias("day"),
         F.posexplode(F.col("d").getField("hours")).alias("hour_pos", "h"),
     )
     cols = [F.col("h").getField(f).alias(f) for f in HOUR_FIELDS] + [F.col("day")]
     if with_position:
-        cols = [F.col("window_start"), F.col("day_pos"), F.col("hour_pos")] + cols
-    return hours.select(*cols)
+        cols = [F.col("day_pos"), F.col("hour_pos")] + cols
+    return hours.select(*[F.col(c) for c in envelope], *cols)
 
 
 def select_hour_fields(responses: DataFrame) -> DataFrame:
@@ -150,3 +153,27 @@ def attach_weather(trips: DataFrame, keyed: DataFrame, pickup: str, ties: str =
     if keep_keys:
         return joined
     return joined.select(*trips.columns, *WEATHER_MEASURES)
+
+
+def weather_gaps(responses: DataFrame) -> DataFrame:
+    """Hours of each successful response's window that have no reading.
+
+    One row per response and missing hour (response_id, hour).  Every hour
+    of every day in [window_start, window_end] is expected once; readings
+    are matched on their wall-clock timestamp.  A gap is a reason to fetch
+    the window again, since trips in that hour get NULL weather.
+    """
+    ok = responses.filter((F.col("status") == 200) & is_json_object(F.col("body")))
+    expected = ok.select(
+        "response_id",
+        F.explode(F.sequence(
+            F.to_timestamp_ntz(F.date_format("window_start", "yyyy-MM-dd")),
+            F.to_timestamp_ntz(F.date_format("window_end", "yyyy-MM-dd"))
+            + F.expr("INTERVAL 23 HOURS"),
+            F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    seen = (key_readings(flatten_hourly(ok, keep=("response_id",)))
+            .select(F.col("response_id").alias("_rid"), F.col("datetime").alias("_hour"))
+            .filter(F.col("_hour").isNotNull()))
+    return expected.join(
+        seen, (F.col("response_id") == F.col("_rid")) & (F.col("hour") == F.col("_hour")),
+        "left_anti")

@@ -62,3 +62,14 @@ def attach_zones(trips: DataFrame, zones: DataFrame, how: str = "left",
     small = fits(zones, MAX_BROADCAST_ZONES)
     out = attach_zone(trips, zones, PICKUP_ROLE, how, keep_keys, small=small)
     return attach_zone(out, zones, DROPOFF_ROLE, how, keep_keys, small=small)
+
+
+def zone_lookup_conflicts(zones: DataFrame) -> DataFrame:
+    """Zone IDs with more than one lookup line: LocationID, n_lines and
+    n_distinct_lines (1 means exact repeats).  Each such ID repeats its trips
+    in every zone join."""
+    attrs = [F.col(a) for a in ZONE_ATTRIBUTES]
+    return (zones.groupBy(ZONE_KEY)
+            .agg(F.count(F.lit(1)).alias("n_lines"),
+                 F.count_distinct(F.struct(*attrs)).alias("n_distinct_lines"))
+            .filter(F.col("n_lines") > 1))

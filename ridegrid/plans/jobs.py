@@ -263,3 +263,19 @@ def weather_requests(spark: SparkSession, folder: str,
                      base: str = EXAMPLE_FEED_BASE) -> DataFrame:
     return RQ.weather_requests(_t(spark, folder, RUNS), base)
 
+
+
+# Data quality ----------------------------------------------------------------
+
+def late_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from ridegrid.operators.enrich import late_trip_rows as late
+    return late(_t(spark, folder, TRIPS))
+
+
+def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return W.weather_gaps(_t(spark, folder, RESPONSES))
+
+
+def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from ridegrid.operators.zones import zone_lookup_conflicts as conflicts
+    return conflicts(_t(spark, folder, ZONES))

@@ -260,3 +260,43 @@ FROM (SELECT run_id, location, s, e,
             FROM run_requests) r
       WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e) w
 """
+
+LATE_TRIP_ROWS_SQL = """
+SELECT source_file, pickup_month, count(*) AS n_rows
+FROM (SELECT source_file,
+             CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS pickup_month,
+             TRY_CAST(regexp_extract(source_file, '(?i)yellow_tripdata_([0-9]{4}-[0-9]{2})', 1)
+                      || '-01' AS DATE) AS file_month
+      FROM trip_records) t
+WHERE pickup_month IS DISTINCT FROM file_month
+GROUP BY source_file, pickup_month
+"""
+
+WEATHER_GAPS_SQL = f"""
+SELECT e.response_id, e.hour
+FROM (SELECT response_id,
+             unnest(generate_series(CAST(window_start AS TIMESTAMP),
+                                    CAST(window_end AS TIMESTAMP) + INTERVAL 23 HOUR,
+                                    INTERVAL 1 HOUR)) AS hour
+      FROM weather_responses
+      WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT') e
+WHERE NOT EXISTS (
+  SELECT 1 FROM (
+    SELECT response_id, {_READING_TS} AS ts
+    FROM (SELECT r.response_id, json_extract_string(d, '$.datetime') AS day,
+                 json_extract_string(h, '$.datetime') AS datetime
+          FROM (SELECT response_id, json_extract_string(d0, '$.datetime') AS dd, d0 AS d,
+                       unnest(CAST(json_extract(d0, '$.hours') AS JSON[])) AS h
+                FROM (SELECT response_id,
+                             unnest(CAST(json_extract(body, '$.days') AS JSON[])) AS d0
+                      FROM weather_responses
+                      WHERE status = 200 AND json_valid(body)
+                        AND json_type(body) = 'OBJECT') x) r) y) s
+  WHERE s.response_id = e.response_id AND s.ts = e.hour)
+"""
+
+ZONE_LOOKUP_CONFLICTS_SQL = """
+SELECT LocationID, count(*) AS n_lines,
+       count(DISTINCT (Borough, Zone, service_zone)) AS n_distinct_lines
+FROM taxi_zones GROUP BY LocationID HAVING count(*) > 1
+"""

@@ -142,6 +142,8 @@ SQL_CHECKED = [
     ("month_windows", sql.MONTH_WINDOWS_SQL), ("weather_requests", sql.WEATHER_REQUESTS_SQL),
     ("request_url", sql.REQUEST_URL_SQL), ("select_hour_fields", sql.SELECT_HOUR_FIELDS_SQL),
     ("drop_working_columns", sql.ENRICH_TRIPS_SQL),
+    ("late_trip_rows", sql.LATE_TRIP_ROWS_SQL), ("weather_gaps", sql.WEATHER_GAPS_SQL),
+    ("zone_lookup_conflicts", sql.ZONE_LOOKUP_CONFLICTS_SQL),
 ]
 
 
