@@ -25,10 +25,12 @@ from pyspark.sql import functions as F
 from ridegrid.functions.text import request_url, strict_date
 from ridegrid.functions.timecols import nearest_hour, wall_clock
 from ridegrid.operators.enrich import enrich_trips
-from ridegrid.operators.links import file_manifest, latest_listing
+from ridegrid.operators.links import (extract_links, file_manifest, latest_listing,
+                                      quarantine_bad_links)
 from ridegrid.operators.runs import month_windows, validate_run_requests
 from ridegrid.operators.sizing import bounded_broadcast
-from ridegrid.operators.weather import flatten_hourly
+from ridegrid.operators.weather import (feed_metadata, flatten_hourly, response_outcome,
+                                        weather_coverage)
 from ridegrid.sinks.dataset import Shape, read_dataset, save
 from ridegrid.sources.fetch import Transport, stage_files
 from ridegrid.sources.files import scan_parquet_files
@@ -59,14 +61,19 @@ def origin_of(url_col):
 
 def staged_manifest(pages: DataFrame, start: str, end: str, staging_dir: str,
                     transport: Transport | None = None, origin: str | None = None,
-                    parallelism: int | None = None) -> DataFrame:
+                    parallelism: int | None = None,
+                    quarantine_dir: str | None = None) -> DataFrame:
     """Manifest of the latest listing page for the range, with staged paths.
 
     Columns page_id, pos, month, file_url, status, path.  Every distinct file
     is staged once; a failed download has status <> 200 and a NULL path.
+    Dataset links whose month cannot be read are left out of the manifest
+    and, with quarantine_dir, written there as a side table.
     """
     s, e = parse_range(start, end)
     page = latest_listing(pages)
+    if quarantine_dir:
+        quarantine_bad_links(extract_links(page)).write.mode("append").parquet(quarantine_dir)
     if origin is None:
         origin = page.select(origin_of(F.col("url"))).first()
         origin = origin[0] if origin else ""
@@ -77,14 +84,16 @@ def staged_manifest(pages: DataFrame, start: str, end: str, staging_dir: str,
 
 def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: str,
                        staging_dir: str, transport: Transport | None = None,
-                       origin: str | None = None) -> DataFrame | None:
+                       origin: str | None = None,
+                       quarantine_dir: str | None = None) -> DataFrame | None:
     """All rows of the range's monthly files from the latest listing page.
 
     The range is validated first.  Listed files are staged in parallel; a
     failed one is skipped and logged.  Files are stacked by name in listing
     order, a file listed twice twice.  None when no file could be staged.
     """
-    staged = staged_manifest(pages, start, end, staging_dir, transport, origin)
+    staged = staged_manifest(pages, start, end, staging_dir, transport, origin,
+                             quarantine_dir=quarantine_dir)
     rows = staged.select("pos", "file_url", "status", "path").orderBy("pos").collect()
     for r in rows:
         if r["status"] != 200:
@@ -109,19 +118,45 @@ def weather_requests_for(spark: SparkSession, start: str, end: str,
 
 def extract_weather(spark: SparkSession, start: str, end: str, feed: Feed,
                     location: str = DEFAULT_LOCATION, base: str = "",
-                    responses_dir: str | None = None) -> DataFrame:
+                    responses_dir: str | None = None, report: bool = True) -> DataFrame:
     """Hourly readings for [start, end], fetched month window by month window.
 
-    Every response is kept with its status; with responses_dir they are
-    stored there once before use, so later steps never fetch again.  Only
-    status 200 JSON bodies yield rows, limited to the requested days.
+    Every response, failed ones included, is kept with its status; with
+    responses_dir they are stored there once before use, so later steps never
+    fetch again, and malformed 200 bodies are also copied to a side folder
+    beside it.  With report, outcomes (429 as rate-limited, other failures as
+    errors), the feed metadata of the first successful response and the row
+    count with rows div 24 as days are logged.  Only status 200 JSON bodies
+    yield rows, limited to the requested days, in window, day and hour order.
     """
     s, e = parse_range(start, end)
     responses = feed(weather_requests_for(spark, start, end, location, base))
     if responses_dir:
         responses.write.mode("errorifexists").parquet(responses_dir)
         responses = spark.read.parquet(responses_dir)
-    return readings_in_range(flatten_hourly(responses), s, e)
+        numbered = responses.withColumn("response_id", F.monotonically_increasing_id())
+        malformed = numbered.filter(response_outcome(F.col("status"), F.col("body"))
+                                    == "malformed")
+        malformed.write.mode("errorifexists").parquet(f"{responses_dir.rstrip('/')}.malformed")
+        if report:
+            outcomes = {r["outcome"]: r["count"] for r in numbered.groupBy(
+                response_outcome(F.col("status"), F.col("body")).alias("outcome"))
+                .count().collect()}
+            log.info("weather responses by outcome: %s", outcomes)
+            for r in numbered.filter(F.col("status") != 200).select(
+                    "window_start", "window_end", "status").collect():
+                kind = "rate-limited" if r.status == 429 else "error"
+                log.warning("window %s..%s %s (status %s)", r.window_start, r.window_end,
+                            kind, r.status)
+            meta = feed_metadata(numbered).collect()
+            log.info("feed metadata: %s", meta[0].asDict() if meta else None)
+    hourly = readings_in_range(flatten_hourly(responses, with_position=True), s, e)
+    ordered = hourly.orderBy("window_start", "day_pos", "hour_pos").drop(
+        "window_start", "day_pos", "hour_pos")
+    if responses_dir and report:
+        cover = weather_coverage(ordered).first()
+        log.info("weather rows %s, about %s days", cover.hourly_rows, cover.n_days)
+    return ordered
 
 
 def readings_in_range(hourly: DataFrame, start: date, end: date) -> DataFrame:
@@ -236,16 +271,21 @@ def requested_batches(runs: DataFrame, trips: DataFrame, zones: DataFrame,
 def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
                      zones: DataFrame, hourly: DataFrame,
                      resolve_target: Callable[[str], str] = lambda p: p,
-                     scratch: str | None = None) -> dict[str, Shape]:
+                     scratch: str | None = None,
+                     quarantine_dir: str | None = None) -> dict[str, Shape]:
     """Serve every valid requested run and merge each target once.
 
-    Invalid requests are logged and write nothing.  The batches of all runs
+    Invalid requests are logged, written to quarantine_dir when given, and
+    write nothing.  The batches of all runs
     are computed in one job and written to scratch (shared storage) grouped
     by target; each target then gets one de-duplicated save, so there is one
     writer per target and every target is readable throughout.
     """
     checked = validate_run_requests(runs)
-    invalid = checked.filter(~F.col("valid")).count()
+    invalid_rows = checked.filter(~F.col("valid"))
+    if quarantine_dir:
+        invalid_rows.join(runs, "run_id").write.mode("append").parquet(quarantine_dir)
+    invalid = invalid_rows.count()
     if invalid:
         log.warning("%d requested runs are invalid and were skipped", invalid)
     batches = requested_batches(runs, trips, zones, hourly)

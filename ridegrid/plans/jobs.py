@@ -241,10 +241,13 @@ def extract_weather(spark: SparkSession, folder: str, start: str = EXAMPLE_WEATH
                     end: str = EXAMPLE_WEATHER_END, location: str = DEFAULT_LOCATION,
                     base: str = EXAMPLE_FEED_BASE) -> DataFrame:
     """Plan the month windows of the range, answer them from the stored
-    responses and flatten the successful ones into hourly rows."""
+    responses, store every answer once and flatten the successful ones into
+    hourly rows."""
     from ridegrid.plans.etl import extract_weather as extract
+    from ridegrid.session import scratch_path
     return extract(spark, start, end, stored_feed(_t(spark, folder, RESPONSES)),
-                   location=location, base=base)
+                   location=location, base=base,
+                   responses_dir=scratch_path(spark, "weather-responses"))
 
 
 # Requested runs ---------------------------------------------------------------

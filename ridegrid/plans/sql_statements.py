@@ -300,3 +300,9 @@ SELECT LocationID, count(*) AS n_lines,
        count(DISTINCT (Borough, Zone, service_zone)) AS n_distinct_lines
 FROM taxi_zones GROUP BY LocationID HAVING count(*) > 1
 """
+
+# Hourly rows of the windows of 2024-08-25..2025-03-05, limited to those days.
+EXTRACT_WEATHER_SQL = f"""
+SELECT * FROM ({HOURLY_WEATHER_SQL}) w
+WHERE TRY_CAST(day AS DATE) BETWEEN DATE '2024-08-25' AND DATE '2025-03-05'
+"""
