@@ -35,15 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
     On a cluster this must be set to storage every executor can reach.  Only
-    when it is unset (a local trial) a fresh local folder is made and set.
+    when no checkpoint folder is configured (a local trial) a fresh local
+    folder is made and given to the SparkContext.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="ridegrid-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ridegrid-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
