@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridegrid.functions.text import file_month_start, file_month_text
-from ridegrid.operators.enrich import enrich_trips
 from ridegrid.plans import etl
 from ridegrid.sinks.dataset import has_data, read_dataset
 from ridegrid.sources.files import scan_parquet_files
@@ -89,4 +88,3 @@ def test_run_all_requests_equals_one_run_per_request(spark, world):
         brute = read_dataset(spark, resolve(brute_root)(t))
         got = read_dataset(spark, resolve(set_root)(t))
         assert _rows(got) == _rows(brute)
-    assert enrich_trips is not None

@@ -1,7 +1,6 @@
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from ridegrid.operators.enrich import enrich_trips
 from ridegrid.streaming import queries as S
@@ -51,4 +50,3 @@ def test_merge_distinct_stream(spark, tmp):
     q.awaitTermination()
     want = _bag(enrich_trips(static, zones, hourly).distinct())
     assert _bag(S.read_merged(spark, f"{tmp}/t")) == want
-    assert F is not None
