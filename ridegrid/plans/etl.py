@@ -31,7 +31,7 @@ from ridegrid.operators.runs import month_windows, validate_run_requests
 from ridegrid.operators.sizing import bounded_broadcast
 from ridegrid.operators.weather import (feed_metadata, flatten_hourly, response_outcome,
                                         weather_coverage)
-from ridegrid.sinks.dataset import Shape, read_dataset, save
+from ridegrid.sinks.dataset import Shape, read_dataset, store
 from ridegrid.sources.fetch import Transport, stage_files
 from ridegrid.sources.files import scan_parquet_files
 from ridegrid.vocab import DEFAULT_LOCATION, PICKUP_RAW
@@ -166,13 +166,17 @@ def readings_in_range(hourly: DataFrame, start: date, end: date) -> DataFrame:
 
 def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
                  hourly: DataFrame, start: str, end: str, target: str, staging_dir: str,
-                 transport: Transport | None = None, origin: str | None = None) -> Shape:
+                 transport: Transport | None = None, origin: str | None = None,
+                 layout: str = "by_month") -> Shape:
     """Extract the range's trips, enrich them with zones and the range's
     weather, and merge them into target with one de-duplicated write.
 
     hourly is the weather feed's flattened readings; only days in [start, end]
     are used.  A malformed range raises before anything is written.  Returns
-    the batch shape.  Running the same range again changes nothing.
+    the batch shape.  Running the same range again changes nothing.  layout
+    "by_month" (default) appends only new rows into per-month folders, so a
+    load never rewrites stored data; "replace" rewrites the target through a
+    staged swap.
     """
     s, e = parse_range(start, end)
     trips = extract_trip_files(spark, pages, start, end, staging_dir, transport, origin)
@@ -180,15 +184,15 @@ def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
         log.warning("no trip files for %s..%s; nothing saved", start, end)
         return Shape(0, 0)
     batch = enrich_trips(trips, zones, readings_in_range(hourly, s, e))
-    shape = save(batch, target, distinct_first=True)
+    shape = store(batch, target, layout)
     log.info("saved %s..%s into %s: %s rows, %s columns", start, end, target, *shape)
     return shape
 
 
 def backfill_months(spark: SparkSession, pages: DataFrame, zones: DataFrame,
                     hourly: DataFrame, months: list[str], target: str, staging_dir: str,
-                    transport: Transport | None = None,
-                    origin: str | None = None) -> dict[str, Shape]:
+                    transport: Transport | None = None, origin: str | None = None,
+                    layout: str = "by_month") -> dict[str, Shape]:
     """run_trip_etl for each YYYY-MM month in order, each from its first to
     its last day, into one target.  The target is readable after every step
     and a failed month can be rerun alone."""
@@ -198,7 +202,8 @@ def backfill_months(spark: SparkSession, pages: DataFrame, zones: DataFrame,
         last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
         shapes[month] = run_trip_etl(spark, pages, zones, hourly, first.isoformat(),
                                      last.isoformat(), target,
-                                     f"{staging_dir.rstrip('/')}/{month}", transport, origin)
+                                     f"{staging_dir.rstrip('/')}/{month}", transport, origin,
+                                     layout)
     return shapes
 
 
@@ -272,7 +277,8 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
                      zones: DataFrame, hourly: DataFrame,
                      resolve_target: Callable[[str], str] = lambda p: p,
                      scratch: str | None = None,
-                     quarantine_dir: str | None = None) -> dict[str, Shape]:
+                     quarantine_dir: str | None = None,
+                     layout: str = "by_month") -> dict[str, Shape]:
     """Serve every valid requested run and merge each target once.
 
     Invalid requests are logged, written to quarantine_dir when given, and
@@ -298,7 +304,7 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
     targets = [r[0] for r in stored.select("target_path").distinct().collect()]
     for target in sorted(targets):
         batch = stored.filter(F.col("target_path") == target).drop("target_path")
-        shapes[target] = save(batch, resolve_target(target))
+        shapes[target] = store(batch, resolve_target(target), layout)
     return shapes
 
 

@@ -34,14 +34,18 @@ def test_extract_trip_files_stacks_listed_files(spark, world):
     assert per_file == {"yellow_tripdata_2024-02.parquet": 16, "yellow_tripdata_2024-03.parquet": 8}
 
 
-def test_run_trip_etl_offline_and_idempotent(spark, world):
+@pytest.mark.parametrize("layout", ["by_month", "replace"])
+def test_run_trip_etl_offline_and_idempotent(spark, world, layout):
     target = f"{world['tmp']}/target"
     args = (spark, world["pages"], world["zones"], world["hourly"])
-    shape = etl.run_trip_etl(*args, "2024-02-01", "2024-03-31", target, f"{world['tmp']}/s1")
+    shape = etl.run_trip_etl(*args, "2024-02-01", "2024-03-31", target, f"{world['tmp']}/s1",
+                             layout=layout)
     assert shape.n_columns == 10 + 12
     first = _rows(read_dataset(spark, target))
     assert len(first) == len(set(first))
-    etl.run_trip_etl(*args, "2024-02-01", "2024-03-31", target, f"{world['tmp']}/s2")
+    assert "pickup_month" not in read_dataset(spark, target).columns
+    etl.run_trip_etl(*args, "2024-02-01", "2024-03-31", target, f"{world['tmp']}/s2",
+                     layout=layout)
     assert _rows(read_dataset(spark, target)) == first
 
 
