@@ -34,7 +34,7 @@ from ridegrid.operators.weather import (feed_metadata, flatten_hourly, response_
 from ridegrid.sinks.dataset import Shape, read_dataset, store
 from ridegrid.sources.fetch import Transport, stage_files
 from ridegrid.sources.files import scan_parquet_files
-from ridegrid.vocab import DEFAULT_LOCATION, PICKUP_RAW
+from ridegrid.vocab import DEFAULT_LOCATION, PICKUP_RAW, WEATHER_MEASURES
 
 log = logging.getLogger(__name__)
 
@@ -261,16 +261,19 @@ def requested_batches(runs: DataFrame, trips: DataFrame, zones: DataFrame,
     keyed = trips.withColumn("_hour_day", day)
     with_weather = (keyed.join(ranges, F.col("file_month") == F.col("month"))
                     .filter(F.col("_hour_day").between(F.col("range_start"), F.col("range_end")))
-                    .select("target_path", *trips.columns))
+                    .select("target_path", F.lit(True).alias("_weather"), *trips.columns))
     without_weather = (keyed.join(bounds, F.col("file_month") == F.col("month"))
                        .filter(F.col("_hour_day").isNull()
                                | (F.col("_hour_day") < F.col("last_start"))
                                | (F.col("_hour_day") > F.col("first_end")))
-                       .select("target_path", *trips.columns))
-    no_readings = hourly.filter(F.lit(False))
-    enriched = enrich_trips(with_weather.drop("file_month"), zones, hourly).unionByName(
-        enrich_trips(without_weather.drop("file_month"), zones, no_readings))
-    return enriched.dropDuplicates()
+                       .select("target_path", F.lit(False).alias("_weather"), *trips.columns))
+    # One enrichment pass for both kinds; the measures of rows stored without
+    # weather are blanked afterwards.
+    both = with_weather.unionByName(without_weather).drop("file_month")
+    enriched = enrich_trips(both, zones, hourly)
+    masked = enriched.withColumns({m: F.when(F.col("_weather"), F.col(m))
+                                   for m in WEATHER_MEASURES}).drop("_weather")
+    return masked.dropDuplicates()
 
 
 def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
@@ -304,7 +307,7 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
     targets = [r[0] for r in stored.select("target_path").distinct().collect()]
     for target in sorted(targets):
         batch = stored.filter(F.col("target_path") == target).drop("target_path")
-        shapes[target] = store(batch, resolve_target(target), layout)
+        shapes[target] = store(batch, resolve_target(target), layout, distinct_batch=True)
     return shapes
 
 
