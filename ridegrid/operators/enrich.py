@@ -80,3 +80,24 @@ def late_trip_rows(trips: DataFrame, file_column: str = "source_file") -> DataFr
                          pickup_month.alias("pickup_month"))
             .filter(~F.col("pickup_month").eqNullSafe(F.col("_file_month")))
             .groupBy(file_column, "pickup_month").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+def fares_by_zone_and_weather(enriched: DataFrame) -> DataFrame:
+    """Trips, fares and tips by pickup zone, hour of day and precipitation.
+
+    Over enriched trips: pickup_zone, pickup_hour (0-23 of the pickup time),
+    precip ('none' without a reading or precipitation, else the types joined
+    by "+"), trips, fare_total and tip_total (rounded to cents) and avg_fare.
+    Partial aggregation runs before the shuffle, so a busy zone is combined
+    map-side instead of landing whole on one task.
+    """
+    precip = F.when(F.coalesce(F.array_size("preciptype"), F.lit(0)) == 0, F.lit("none")) \
+        .otherwise(F.array_join("preciptype", "+"))
+    return (enriched.groupBy(
+                F.col("PULocation_zone").alias("pickup_zone"),
+                F.hour(PICKUP).alias("pickup_hour"),
+                precip.alias("precip"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.round(F.sum("fare_amount"), 2).alias("fare_total"),
+                 F.round(F.sum("tip_amount"), 2).alias("tip_total"),
+                 F.avg("fare_amount").alias("avg_fare")))

@@ -282,3 +282,8 @@ def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     from ridegrid.operators.zones import zone_lookup_conflicts as conflicts
     return conflicts(_t(spark, folder, ZONES))
+
+
+def fares_by_zone_and_weather(spark: SparkSession, folder: str) -> DataFrame:
+    from ridegrid.operators.enrich import fares_by_zone_and_weather as fares
+    return fares(enrich_trips(spark, folder))
