@@ -96,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{target} -> {resolve(target)}: {shape.n_rows} rows")
     else:
         job = getattr(jobs, args.name, None)
-        if job is None or args.name.startswith("_"):
+        if (job is None or args.name.startswith("_") or not callable(job)
+                or getattr(job, "__module__", None) != jobs.__name__):
             print(f"unknown job {args.name}", file=sys.stderr)
             return 2
         df = job(spark, args.tables)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.functions.codes import decode
 from ridegrid.functions.text import absolute_url as absolute_url_col
+from ridegrid.functions.text import request_url as url_of
 from ridegrid.functions.timecols import nearest_hour as nearest_hour_col
 from ridegrid.functions.timecols import reading_timestamp
 from ridegrid.operators import links as L
@@ -20,12 +21,19 @@ from ridegrid.operators import rows as R
 from ridegrid.operators import runs as RQ
 from ridegrid.operators import weather as W
 from ridegrid.operators.decode import decode_trip_codes
-from ridegrid.operators.enrich import (drop_working_columns as drop_working, enrich_trips as
-                                       enrich, joined_trips, transform_trips as transform,
-                                       trip_timestamps as timestamps)
+from ridegrid.operators.enrich import drop_working_columns as drop_working
+from ridegrid.operators.enrich import enrich_trips as enrich
+from ridegrid.operators.enrich import fares_by_zone_and_weather as fares
+from ridegrid.operators.enrich import joined_trips
+from ridegrid.operators.enrich import late_trip_rows as late
+from ridegrid.operators.enrich import transform_trips as transform
+from ridegrid.operators.enrich import trip_timestamps as timestamps
 from ridegrid.operators.sampling import weather_match_rate
 from ridegrid.operators.zones import attach_zone, attach_zones
 from ridegrid.operators.zones import prefix_dimension as prefix
+from ridegrid.operators.zones import zone_lookup_conflicts as conflicts
+from ridegrid.plans.etl import extract_weather as extract
+from ridegrid.session import scratch_path
 from ridegrid.sources.fetch import stored_feed
 from ridegrid.sources.tables import LISTINGS, RESPONSES, RUNS, TRIPS, ZONES, read_table
 from ridegrid.vocab import (DEFAULT_LOCATION, DROPOFF_ROLE, PAYMENT_LABELS, PICKUP_RAW,
@@ -231,7 +239,6 @@ def weather_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_url(spark: SparkSession, folder: str, base: str = EXAMPLE_FEED_BASE,
                 location: str = DEFAULT_LOCATION) -> DataFrame:
-    from ridegrid.functions.text import request_url as url_of
     return _t(spark, folder, RESPONSES).select(
         "response_id", url_of(base, F.lit(location), F.col("window_start"),
                               F.col("window_end")).alias("url"))
@@ -243,8 +250,6 @@ def extract_weather(spark: SparkSession, folder: str, start: str = EXAMPLE_WEATH
     """Plan the month windows of the range, answer them from the stored
     responses, store every answer once and flatten the successful ones into
     hourly rows."""
-    from ridegrid.plans.etl import extract_weather as extract
-    from ridegrid.session import scratch_path
     return extract(spark, start, end, stored_feed(_t(spark, folder, RESPONSES)),
                    location=location, base=base,
                    responses_dir=scratch_path(spark, "weather-responses"))
@@ -271,7 +276,6 @@ def weather_requests(spark: SparkSession, folder: str,
 # Data quality ----------------------------------------------------------------
 
 def late_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from ridegrid.operators.enrich import late_trip_rows as late
     return late(_t(spark, folder, TRIPS))
 
 
@@ -280,10 +284,8 @@ def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    from ridegrid.operators.zones import zone_lookup_conflicts as conflicts
     return conflicts(_t(spark, folder, ZONES))
 
 
 def fares_by_zone_and_weather(spark: SparkSession, folder: str) -> DataFrame:
-    from ridegrid.operators.enrich import fares_by_zone_and_weather as fares
     return fares(enrich_trips(spark, folder))

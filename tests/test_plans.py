@@ -92,3 +92,12 @@ def test_run_all_requests_equals_one_run_per_request(spark, world):
         brute = read_dataset(spark, resolve(brute_root)(t))
         got = read_dataset(spark, resolve(set_root)(t))
         assert _rows(got) == _rows(brute)
+
+
+def test_command_line_query(spark, data_dir, capsys):
+    from ridegrid.__main__ import main
+
+    assert main(["query", "table_shape", "--tables", f"{data_dir}/sf0.001"]) == 0
+    assert "n_rows" in capsys.readouterr().out
+    assert main(["query", "no_such_job", "--tables", f"{data_dir}/sf0.001"]) == 2
+    assert main(["query", "enrich", "--tables", f"{data_dir}/sf0.001"]) == 2
