@@ -16,6 +16,7 @@ from __future__ import annotations
 import calendar
 import logging
 import re
+import uuid
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -33,7 +34,7 @@ from ridegrid.operators.weather import (feed_metadata, flatten_hourly, response_
                                         weather_coverage)
 from ridegrid.sinks.dataset import Shape, read_dataset, store
 from ridegrid.sources.fetch import Transport, stage_files
-from ridegrid.sources.files import scan_parquet_files
+from ridegrid.sources.files import parquet_footers, scan_parquet_files
 from ridegrid.vocab import DEFAULT_LOCATION, PICKUP_RAW, WEATHER_MEASURES
 
 log = logging.getLogger(__name__)
@@ -85,11 +86,14 @@ def staged_manifest(pages: DataFrame, start: str, end: str, staging_dir: str,
 def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: str,
                        staging_dir: str, transport: Transport | None = None,
                        origin: str | None = None,
-                       quarantine_dir: str | None = None) -> DataFrame | None:
+                       quarantine_dir: str | None = None,
+                       check_schema: bool = True) -> DataFrame | None:
     """All rows of the range's monthly files from the latest listing page.
 
     The range is validated first.  Listed files are staged in parallel; a
-    failed one is skipped and logged.  Files are stacked by name in listing
+    failed one is skipped and logged.  With check_schema each staged file's
+    footer is checked for the eight required columns in accepted types, and
+    a file that fails is excluded from the load and logged.  Files are stacked by name in listing
     order, a file listed twice twice.  None when no file could be staged.
     """
     staged = staged_manifest(pages, start, end, staging_dir, transport, origin,
@@ -99,6 +103,16 @@ def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: s
         if r["status"] != 200:
             log.warning("skipping %s: status %s", r["file_url"], r["status"])
     paths = [r["path"] for r in rows if r["status"] == 200]
+    if paths and check_schema:
+        checked = {r.path: (r.valid, r.problems) for r in
+                   parquet_footers(spark, paths).groupBy("path").agg(
+                       F.bool_and(F.col("problems") == "").alias("valid"),
+                       F.max("problems").alias("problems")).collect()}
+        for p in dict.fromkeys(paths):
+            valid, problems = checked.get(p, (False, "no Parquet data"))
+            if not valid:
+                log.warning("excluding %s from the load: %s", p, problems)
+        paths = [p for p in paths if checked.get(p, (False, ""))[0]]
     if not paths:
         return None
     return scan_parquet_files(spark, paths)
@@ -164,43 +178,56 @@ def readings_in_range(hourly: DataFrame, start: date, end: date) -> DataFrame:
     return hourly.filter(F.col("day").try_cast("date").between(F.lit(start), F.lit(end)))
 
 
+def _readings_for(spark: SparkSession, weather, start: str, end: str,
+                  responses_dir: str | None) -> DataFrame:
+    s, e = parse_range(start, end)
+    if callable(weather):
+        return extract_weather(spark, start, end, weather, responses_dir=responses_dir)
+    return readings_in_range(weather, s, e)
+
+
 def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
-                 hourly: DataFrame, start: str, end: str, target: str, staging_dir: str,
+                 weather, start: str, end: str, target: str, staging_dir: str,
                  transport: Transport | None = None, origin: str | None = None,
                  layout: str = "by_month") -> Shape:
     """Extract the range's trips, enrich them with zones and the range's
     weather, and merge them into target with one de-duplicated write.
 
-    hourly is the weather feed's flattened readings; only days in [start, end]
-    are used.  A malformed range raises before anything is written.  Returns
+    weather is a feed (see sources.fetch), whose month windows for the range
+    are fetched and stored under staging_dir once, or the feed's already
+    flattened hourly readings; only days in [start, end] are used.  A
+    malformed range raises before anything is fetched or written.  Returns
     the batch shape.  Running the same range again changes nothing.  layout
     "by_month" (default) appends only new rows into per-month folders, so a
     load never rewrites stored data; "replace" rewrites the target through a
     staged swap.
     """
-    s, e = parse_range(start, end)
+    parse_range(start, end)
     trips = extract_trip_files(spark, pages, start, end, staging_dir, transport, origin)
     if trips is None:
         log.warning("no trip files for %s..%s; nothing saved", start, end)
         return Shape(0, 0)
-    batch = enrich_trips(trips, zones, readings_in_range(hourly, s, e))
+    run = uuid.uuid4().hex[:12]
+    readings = _readings_for(spark, weather, start, end,
+                             f"{staging_dir.rstrip('/')}/weather-responses-{run}")
+    batch = enrich_trips(trips, zones, readings)
     shape = store(batch, target, layout)
     log.info("saved %s..%s into %s: %s rows, %s columns", start, end, target, *shape)
     return shape
 
 
 def backfill_months(spark: SparkSession, pages: DataFrame, zones: DataFrame,
-                    hourly: DataFrame, months: list[str], target: str, staging_dir: str,
+                    weather, months: list[str], target: str, staging_dir: str,
                     transport: Transport | None = None, origin: str | None = None,
                     layout: str = "by_month") -> dict[str, Shape]:
     """run_trip_etl for each YYYY-MM month in order, each from its first to
-    its last day, into one target.  The target is readable after every step
+    its last day, into one target (weather: a feed or hourly readings).  The target is readable after every step
     and a failed month can be rerun alone."""
     shapes = {}
     for month in sorted(months):
         first = date.fromisoformat(f"{month}-01")
         last = first.replace(day=calendar.monthrange(first.year, first.month)[1])
-        shapes[month] = run_trip_etl(spark, pages, zones, hourly, first.isoformat(),
+        shapes[month] = run_trip_etl(spark, pages, zones, weather, first.isoformat(),
                                      last.isoformat(), target,
                                      f"{staging_dir.rstrip('/')}/{month}", transport, origin,
                                      layout)

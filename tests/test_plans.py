@@ -101,3 +101,40 @@ def test_command_line_query(spark, data_dir, capsys):
     assert "n_rows" in capsys.readouterr().out
     assert main(["query", "no_such_job", "--tables", f"{data_dir}/sf0.001"]) == 2
     assert main(["query", "enrich", "--tables", f"{data_dir}/sf0.001"]) == 2
+
+
+def test_run_trip_etl_fetches_weather_from_a_feed(spark, world):
+    from ridegrid.sources.fetch import stored_feed
+
+    # Made-up stored responses covering January to March in one window each.
+    hourly = world["hourly"].collect()
+    import calendar
+    import json
+    from collections import defaultdict
+    days = defaultdict(list)
+    for r in hourly:
+        days[r.day].append({"datetime": r.datetime, "temp": r.temp})
+    rows = []
+    for i, month in enumerate(MONTHS):
+        ds = sorted(d for d in days if d.startswith(month))
+        body = json.dumps({"days": [{"datetime": d, "hours": days[d]} for d in ds]})
+        y, m = map(int, month.split("-"))
+        last = f"{month}-{calendar.monthrange(y, m)[1]:02d}"
+        rows.append((i, f"{month}-01", last,
+                     f"https://feed.test/t/New York NY United States/{month}-01/{last}",
+                     200, body))
+    stored = spark.createDataFrame(
+        rows, "response_id bigint, ws string, we string, url string, status int, body string"
+    ).selectExpr("response_id", "cast(ws as date) window_start", "cast(we as date) window_end",
+                 "url", "status", "body")
+    args = (spark, world["pages"], world["zones"])
+    tmp = world["tmp"]
+    etl.run_trip_etl(*args, stored_feed(stored), "2024-02-01", "2024-03-20", f"{tmp}/a", f"{tmp}/s")
+    etl.run_trip_etl(*args, stored_feed(stored), "2024-02-01", "2024-03-20", f"{tmp}/a", f"{tmp}/s")
+    hourly_only = world["hourly"].select("datetime", "temp", "day").selectExpr(
+        "datetime", "temp", "cast(null as double) dew", "cast(null as double) humidity",
+        "cast(null as double) precip", "cast(null as array<string>) preciptype",
+        "cast(null as double) snow", "cast(null as double) snowdepth",
+        "cast(null as double) visibility", "day")
+    etl.run_trip_etl(*args, hourly_only, "2024-02-01", "2024-03-20", f"{tmp}/b", f"{tmp}/s2")
+    assert _rows(read_dataset(spark, f"{tmp}/a")) == _rows(read_dataset(spark, f"{tmp}/b"))
