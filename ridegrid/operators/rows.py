@@ -72,13 +72,23 @@ def union_by_position(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.union(b), frames)
 
 
-def approx_distinct_rows(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def row_hash(df: DataFrame):
+    """64-bit hash of a whole row; -0.0 and 0.0 hash alike, as they compare equal."""
+    cols = []
+    for name, dtype in df.dtypes:
+        c = F.col(name)
+        if dtype in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
+        cols.append(c)
+    return F.xxhash64(*cols)
+
+
+def approx_distinct_rows(df: DataFrame, rsd: float = 0.0075) -> DataFrame:
     """Estimated number of distinct rows (all columns), without a shuffle of rows.
 
-    A HyperLogLog++ sketch over the whole row: each task builds a partial
-    sketch and only sketches are merged.  rsd is the relative standard
-    deviation of the estimate.
+    A HyperLogLog++ sketch over a 64-bit hash of each whole row: each task
+    builds a partial sketch and only sketches are merged.  rsd is the
+    relative standard deviation of the estimate.
     """
-    cols = [F.col(c) for c in df.columns]
-    return df.agg(F.approx_count_distinct(F.struct(*cols), rsd).cast("double")
+    return df.agg(F.approx_count_distinct(row_hash(df), rsd).cast("double")
                   .alias("approx_distinct_rows"))
