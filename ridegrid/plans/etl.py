@@ -221,8 +221,9 @@ def backfill_months(spark: SparkSession, pages: DataFrame, zones: DataFrame,
                     transport: Transport | None = None, origin: str | None = None,
                     layout: str = "by_month") -> dict[str, Shape]:
     """run_trip_etl for each YYYY-MM month in order, each from its first to
-    its last day, into one target (weather: a feed or hourly readings).  The target is readable after every step
-    and a failed month can be rerun alone."""
+    its last day, into one target (weather: a feed or hourly readings).  The
+    target is readable after every step and a failed month can be rerun
+    alone."""
     shapes = {}
     for month in sorted(months):
         first = date.fromisoformat(f"{month}-01")
@@ -266,12 +267,13 @@ def requested_batches(runs: DataFrame, trips: DataFrame, zones: DataFrame,
                       hourly: DataFrame) -> DataFrame:
     """Distinct enriched rows each target would hold after all its valid runs.
 
-    Equivalent to running run_trip_etl for every valid run (in any order) but
-    computed once, with no job per request: a trip of file month m, whose pickup hour falls on day d,
-    is stored for a target with weather when some run of that target loads m
-    and covers d, and without weather when some run loads m but does not
-    cover d.  trips must carry file_month (first day of its file's month).
-    Returns target_path and the enriched columns, distinct per target.
+    Equivalent to running run_trip_etl for every valid run (in any order)
+    but computed once, with no job per request: a trip of file month m whose
+    pickup hour falls on day d is stored for a target with weather when some
+    run of that target loads m and covers d, and without weather when some
+    run loads m but does not cover d.  trips must carry file_month (first day
+    of its file's month).  Returns target_path and the enriched columns,
+    distinct per target.
     """
     valid = runs.select("target_path",
                         strict_date(F.col("start_date")).alias("start_day"),
@@ -312,10 +314,10 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
     """Serve every valid requested run and merge each target once.
 
     Invalid requests are logged, written to quarantine_dir when given, and
-    write nothing.  The batches of all runs
-    are computed in one job and written to scratch (shared storage) grouped
-    by target; each target then gets one de-duplicated save, so there is one
-    writer per target and every target is readable throughout.
+    write nothing.  The batches of all runs are computed in one job and
+    written to scratch (shared storage) grouped by target; each target then
+    gets one de-duplicated save, so there is one writer per target and every
+    target is readable throughout.
     """
     checked = validate_run_requests(runs)
     invalid_rows = checked.filter(~F.col("valid"))
@@ -329,7 +331,8 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
         from ridegrid.session import scratch_path
         scratch = scratch_path(spark, "requested-batches")
     batches.write.partitionBy("target_path").parquet(scratch)
-    stored = spark.read.parquet(scratch)
+    # Read back with the written schema so target paths stay text.
+    stored = spark.read.schema(batches.schema).parquet(scratch)
     shapes = {}
     targets = [r[0] for r in stored.select("target_path").distinct().collect()]
     for target in sorted(targets):
