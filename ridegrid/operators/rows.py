@@ -83,12 +83,12 @@ def row_hash(df: DataFrame):
     return F.xxhash64(*cols)
 
 
-def approx_distinct_rows(df: DataFrame, rsd: float = 0.0075) -> DataFrame:
+def approx_distinct_rows(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated number of distinct rows (all columns), without a shuffle of rows.
 
-    A HyperLogLog++ sketch over a 64-bit hash of each whole row: each task
-    builds a partial sketch and only sketches are merged.  rsd is the
-    relative standard deviation of the estimate.
+    An HLL sketch (Apache DataSketches, 2^lg_config_k buckets; 16 gives a
+    relative standard error of about 0.4%) over a 64-bit hash of each whole
+    row: each task builds a partial sketch and only sketches are merged.
     """
-    return df.agg(F.approx_count_distinct(row_hash(df), rsd).cast("double")
-                  .alias("approx_distinct_rows"))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(row_hash(df), lg_config_k))
+                  .cast("double").alias("approx_distinct_rows"))
