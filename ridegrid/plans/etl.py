@@ -330,7 +330,7 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
     if scratch is None:
         from ridegrid.session import scratch_path
         scratch = scratch_path(spark, "requested-batches")
-    batches.write.partitionBy("target_path").parquet(scratch)
+    batches.hint("rebalance", "target_path").write.partitionBy("target_path").parquet(scratch)
     # Read back with the written schema so target paths stay text.
     stored = spark.read.schema(batches.schema).parquet(scratch)
     shapes = {}
