@@ -71,8 +71,9 @@ def ship_package(spark: SparkSession, package=None) -> None:
     """Make a package importable in executor Python workers (once per context).
 
     Code that runs inside tasks (mapInArrow fetchers) needs the package on
-    every executor.  Deployments normally install it or pass --py-files; this
-    zips the package the driver imported and adds it with addPyFile, which
+    every executor.  Deployments normally install it or pass --py-files, and
+    then a one-task probe finds it and nothing is shipped; otherwise the
+    package the driver imported is zipped and added with addPyFile, which
     Spark distributes to the executors itself.
     """
     import importlib
@@ -84,6 +85,16 @@ def ship_package(spark: SparkSession, package=None) -> None:
     key = (app, package.__name__)
     if key in _SHIPPED:
         return
+    name = package.__name__
+
+    def importable(_):
+        import importlib.util as util
+        return util.find_spec(name) is not None
+
+    # Installed on the executors already (the usual deployment): nothing to ship.
+    if all(spark.sparkContext.parallelize([0], 1).map(importable).collect()):
+        _SHIPPED.add(key)
+        return
     root = os.path.dirname(os.path.abspath(package.__file__))
     parent = os.path.dirname(root)
     out = os.path.join(tempfile.mkdtemp(prefix="ridegrid-code-"), f"{package.__name__}.zip")
