@@ -138,3 +138,18 @@ def test_run_trip_etl_fetches_weather_from_a_feed(spark, world):
         "cast(null as double) visibility", "day")
     etl.run_trip_etl(*args, hourly_only, "2024-02-01", "2024-03-20", f"{tmp}/b", f"{tmp}/s2")
     assert _rows(read_dataset(spark, f"{tmp}/a")) == _rows(read_dataset(spark, f"{tmp}/b"))
+
+
+def test_requested_batches_join_trips_by_broadcast_only(spark, world):
+    runs = spark.createDataFrame(
+        [(1, "2024-01-10", "2024-02-14", "/t/one"), (2, "2024-02-01", "2024-03-05", "/t/two")],
+        "run_id bigint, start_date string, end_date string, target_path string")
+    staged = etl.staged_manifest(world["pages"], "1900-01-01", "2999-12-31",
+                                 f"{world['tmp']}/all")
+    paths = [r.path for r in staged.orderBy("pos").collect() if r.status == 200]
+    trips = scan_parquet_files(spark, paths, file_column="_f").withColumn(
+        "file_month", file_month_start(file_month_text(F.col("_f")))).drop("_f")
+    batches = etl.requested_batches(runs, trips, world["zones"], world["hourly"])
+    plan = batches._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 5
