@@ -83,8 +83,9 @@ def flatten_hourly(responses: DataFrame, with_position: bool = False,
     Only status 200 bodies that are JSON objects count.  A missing or null
     days or hours list gives no rows; repeated hours stay.  Columns: the nine
     hour fields (datetime is the hour's time text) and day, the parent day's
-    datetime text.  with_position adds the day and hour positions; keep
-    carries envelope columns (e.g. response_id) to every hourly row.
+    datetime text.  with_position adds window_start and the day and hour
+    positions (for ordering); keep carries envelope columns (e.g.
+    response_id) to every hourly row.
     """
     ok = responses.filter(F.col("status") == 200)
     envelope = list(keep) + (["window_start"] if with_position and "window_start" not in keep
