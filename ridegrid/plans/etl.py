@@ -17,6 +17,7 @@ import calendar
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from datetime import date, datetime
 
@@ -153,15 +154,17 @@ def extract_weather(spark: SparkSession, start: str, end: str, feed: Feed,
                                     == "malformed")
         malformed.write.mode("errorifexists").parquet(f"{responses_dir.rstrip('/')}.malformed")
         if report:
-            outcomes = {r["outcome"]: r["count"] for r in numbered.groupBy(
-                response_outcome(F.col("status"), F.col("body")).alias("outcome"))
-                .count().collect()}
-            log.info("weather responses by outcome: %s", outcomes)
-            for r in numbered.filter(F.col("status") != 200).select(
-                    "window_start", "window_end", "status").collect():
-                kind = "rate-limited" if r.status == 429 else "error"
-                log.warning("window %s..%s %s (status %s)", r.window_start, r.window_end,
-                            kind, r.status)
+            # One small row per month window (never the bodies).
+            summary = numbered.select(
+                "window_start", "window_end", "status",
+                response_outcome(F.col("status"), F.col("body")).alias("outcome")).collect()
+            log.info("weather responses by outcome: %s",
+                     dict(Counter(r.outcome for r in summary)))
+            for r in summary:
+                if r.status != 200:
+                    kind = "rate-limited" if r.status == 429 else "error"
+                    log.warning("window %s..%s %s (status %s)", r.window_start,
+                                r.window_end, kind, r.status)
             meta = feed_metadata(numbered).collect()
             log.info("feed metadata: %s", meta[0].asDict() if meta else None)
     hourly = readings_in_range(flatten_hourly(responses, with_position=True), s, e)
