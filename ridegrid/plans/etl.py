@@ -84,18 +84,24 @@ def staged_manifest(pages: DataFrame, start: str, end: str, staging_dir: str,
     return manifest.join(staged, "file_url", "left")
 
 
-def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: str,
-                       staging_dir: str, transport: Transport | None = None,
-                       origin: str | None = None,
-                       quarantine_dir: str | None = None,
-                       check_schema: bool = True) -> DataFrame | None:
-    """All rows of the range's monthly files from the latest listing page.
+# Types of the required trip columns, used for an empty result.
+EMPTY_TRIPS_SCHEMA = (
+    "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "RatecodeID bigint, store_and_fwd_flag string, PULocationID bigint, DOLocationID bigint, "
+    "payment_type bigint")
+
+
+def staged_trip_paths(spark: SparkSession, pages: DataFrame, start: str, end: str,
+                      staging_dir: str, transport: Transport | None = None,
+                      origin: str | None = None, quarantine_dir: str | None = None,
+                      check_schema: bool = True) -> list[str]:
+    """Staged paths of the range's monthly files, in listing order.
 
     The range is validated first.  Listed files are staged in parallel; a
     failed one is skipped and logged.  With check_schema each staged file's
     footer is checked for the eight required columns in accepted types, and
-    a file that fails is excluded from the load and logged.  Files are stacked by name in listing
-    order, a file listed twice twice.  None when no file could be staged.
+    a file that fails is excluded and logged.  A file listed twice appears
+    twice.
     """
     staged = staged_manifest(pages, start, end, staging_dir, transport, origin,
                              quarantine_dir=quarantine_dir)
@@ -114,8 +120,24 @@ def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: s
             if not valid:
                 log.warning("excluding %s from the load: %s", p, problems)
         paths = [p for p in paths if checked.get(p, (False, ""))[0]]
+    return paths
+
+
+def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: str,
+                       staging_dir: str, transport: Transport | None = None,
+                       origin: str | None = None,
+                       quarantine_dir: str | None = None,
+                       check_schema: bool = True) -> DataFrame:
+    """All rows of the range's monthly files from the latest listing page.
+
+    Files come from staged_trip_paths and are stacked by name in listing
+    order, a file listed twice twice; rows are never filtered by date.  When
+    no file could be staged the result is empty, with the required columns.
+    """
+    paths = staged_trip_paths(spark, pages, start, end, staging_dir, transport, origin,
+                              quarantine_dir, check_schema)
     if not paths:
-        return None
+        return spark.createDataFrame([], EMPTY_TRIPS_SCHEMA)
     return scan_parquet_files(spark, paths)
 
 
@@ -206,10 +228,11 @@ def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
     staged swap.
     """
     parse_range(start, end)
-    trips = extract_trip_files(spark, pages, start, end, staging_dir, transport, origin)
-    if trips is None:
+    paths = staged_trip_paths(spark, pages, start, end, staging_dir, transport, origin)
+    if not paths:
         log.warning("no trip files for %s..%s; nothing saved", start, end)
         return Shape(0, 0)
+    trips = scan_parquet_files(spark, paths)
     run = uuid.uuid4().hex[:12]
     readings = _readings_for(spark, weather, start, end,
                              f"{staging_dir.rstrip('/')}/weather-responses-{run}")

@@ -153,3 +153,9 @@ def test_requested_batches_join_trips_by_broadcast_only(spark, world):
     plan = batches._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert plan.count("BroadcastHashJoin") >= 5
+
+
+def test_no_listed_files_gives_empty_typed_trips(spark, world):
+    trips = etl.extract_trip_files(spark, world["pages"], "2030-01-01", "2030-12-31",
+                                   f"{world['tmp']}/none")
+    assert trips.count() == 0 and "PULocationID" in trips.columns
