@@ -101,3 +101,16 @@ def fares_by_zone_and_weather(enriched: DataFrame) -> DataFrame:
                  F.round(F.sum("fare_amount"), 2).alias("fare_total"),
                  F.round(F.sum("tip_amount"), 2).alias("tip_total"),
                  F.avg("fare_amount").alias("avg_fare")))
+
+
+def trips_per_pickup_month(enriched: DataFrame, file_column: str = "source_file") -> DataFrame:
+    """Enriched trips per source file and pickup month: source_file,
+    pickup_month (first day), trips, with_weather (trips that found a
+    reading) and fare_total (rounded to cents).  Months other than the
+    file's own are its late rows.  Grouped with partial aggregation, so a
+    busy month is combined before the shuffle."""
+    return (enriched.groupBy(F.col(file_column),
+                             F.trunc(F.to_date(F.col(PICKUP)), "MM").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count("temp").alias("with_weather"),
+                 F.round(F.sum("fare_amount"), 2).alias("fare_total")))

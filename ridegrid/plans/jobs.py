@@ -27,6 +27,7 @@ from ridegrid.operators.enrich import fares_by_zone_and_weather as fares
 from ridegrid.operators.enrich import joined_trips
 from ridegrid.operators.enrich import late_trip_rows as late
 from ridegrid.operators.enrich import transform_trips as transform
+from ridegrid.operators.enrich import trips_per_pickup_month as per_month
 from ridegrid.operators.enrich import trip_timestamps as timestamps
 from ridegrid.operators.sampling import weather_match_rate
 from ridegrid.operators.zones import attach_zone, attach_zones
@@ -289,3 +290,7 @@ def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fares_by_zone_and_weather(spark: SparkSession, folder: str) -> DataFrame:
     return fares(enrich_trips(spark, folder))
+
+
+def trips_per_pickup_month(spark: SparkSession, folder: str) -> DataFrame:
+    return per_month(enrich_trips(spark, folder))

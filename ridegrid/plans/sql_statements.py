@@ -316,3 +316,10 @@ SELECT PULocation_zone AS pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS
 FROM ({ENRICH_TRIPS_SQL}) e
 GROUP BY 1, 2, 3
 """
+
+TRIPS_PER_PICKUP_MONTH_SQL = f"""
+SELECT source_file, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
+       count(*) AS trips, count(temp) AS with_weather, round(sum(fare_amount), 2) AS fare_total
+FROM ({ENRICH_TRIPS_SQL}) e
+GROUP BY 1, 2
+"""
