@@ -193,7 +193,7 @@ def extract_weather(spark: SparkSession, start: str, end: str, feed: Feed,
     ordered = hourly.orderBy("window_start", "day_pos", "hour_pos").drop(
         "window_start", "day_pos", "hour_pos")
     if responses_dir and report:
-        cover = weather_coverage(ordered).first()
+        cover = weather_coverage(hourly).first()
         log.info("weather rows %s, about %s days", cover.hourly_rows, cover.n_days)
     return ordered
 
