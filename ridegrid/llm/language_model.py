@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridegrid.llm.hashed_counts import hashed_counts
+from ridegrid.llm.storage import stored
 from ridegrid.llm.words import text_slices
 
 ORDER = 4
@@ -22,6 +23,7 @@ CLASSES = 32
 GRAMS = CLASSES ** ORDER
 #: Languages with a model of their own, those with most trusted documents; all others share one.
 OWN_MODELS = 15
+FILTER_BITS = 24
 
 
 def _classes() -> np.ndarray:
@@ -79,6 +81,7 @@ def train(trusted: DataFrame) -> tuple[dict[str, int], np.ndarray]:
 
     Model 0 is that of all other languages and of none.
     """
+    trusted = stored(trusted.select("lang", "text"), "trusted")
     most = trusted.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(OWN_MODELS).collect()
     own = {row[0]: k for k, row in enumerate(most, 1)}
 
@@ -88,7 +91,7 @@ def train(trusted: DataFrame) -> tuple[dict[str, int], np.ndarray]:
             place = np.repeat(model[row:row + len(offsets) - 1], np.diff(offsets)) * GRAMS
             yield (_grams(data) + place)[_whole(offsets, len(data))].astype(np.uint64)
 
-    counts = hashed_counts(trusted.select("lang", "text"), count, (GRAMS * (len(own) + 1) - 1).bit_length())
+    counts = hashed_counts(trusted, count, (GRAMS * (len(own) + 1) - 1).bit_length())
     return own, np.stack([kneser_ney(x) for x in counts[:GRAMS * (len(own) + 1)].reshape(-1, GRAMS)])
 
 
@@ -114,17 +117,33 @@ def with_perplexity(docs: DataFrame, model: tuple[dict[str, int], np.ndarray], c
     return docs.mapInArrow(score, StructType([*docs.schema.fields]).add(column, DoubleType()))
 
 
+def _trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, lang, text) of the documents in ids; a table of fixed size keeps most other texts out of the shuffle."""
+    asked = hashed_counts(ids, lambda batch: iter([batch["doc_id"].to_numpy().view(np.uint64)]), FILTER_BITS) > 0
+    table = docs.sparkSession.sparkContext.broadcast(np.packbits(asked))
+
+    def maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = np.unpackbits(table.value).astype(bool)
+        for batch in batches:
+            ids = batch["doc_id"].fill_null(0).to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(asked[ids & (len(asked) - 1)]))
+
+    return docs.mapInArrow(maybe, docs.schema).join(ids, "doc_id")
+
+
 def judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataFrame:
     """docs(doc_id, text, lang, ...) with perplexity, limit and accepted.
 
-    Text is trusted where labels(doc_id, quality) has quality 1.  The limit of a language is that
-    quantile of its trusted documents' perplexities; a language without any takes the largest limit of all.
+    Text is trusted where labels(doc_id, quality) has quality 1.  Four fifths of it train the model.  The
+    limit of a language is that quantile of the perplexities of its other trusted documents; a language without any takes the largest limit of all.
     Texts that are null or too short to score are not accepted.  Without trusted text nothing
     can be judged, and every text that has a score is accepted.
     """
-    trusted = docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id").select("lang", "text")
-    model = train(trusted)
-    limits = {r[0]: r[1] for r in with_perplexity(trusted, model).groupBy("lang")
+    ids = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint")).distinct()
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    model = train(_trusted(texts, ids.where(~held_out)))
+    limits = {r[0]: r[1] for r in with_perplexity(texts, model).drop("text").join(ids.where(held_out), "doc_id").groupBy("lang")
               .agg(F.percentile_approx("perplexity", quantile, 10000)).collect() if r[1] is not None}
     most = max(limits.values(), default=float("inf"))
     table = docs.sparkSession.createDataFrame([*limits.items()], "of string, limit double")
