@@ -160,8 +160,8 @@ def weather_gaps(responses: DataFrame) -> DataFrame:
     """Hours of each successful response's window that have no reading.
 
     One row per response and missing hour (response_id, hour).  Every hour
-    of every day in [window_start, window_end] is expected once; readings
-    are matched on their wall-clock timestamp.  A gap is a reason to fetch
+    of every day in [window_start, window_end] that the feed's time zone has is
+    expected once, so not the one that clocks skip in spring; readings are matched on their wall-clock timestamp.  A gap is a reason to fetch
     the window again, since trips in that hour get NULL weather.
     """
     ok = responses.filter((F.col("status") == 200) & is_json_object(F.col("body")))
@@ -171,7 +171,12 @@ def weather_gaps(responses: DataFrame) -> DataFrame:
             F.to_timestamp_ntz(F.date_format("window_start", "yyyy-MM-dd")),
             F.to_timestamp_ntz(F.date_format("window_end", "yyyy-MM-dd"))
             + F.expr("INTERVAL 23 HOURS"),
-            F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+            F.expr("INTERVAL 1 HOUR"))).alias("hour"),
+        F.coalesce(F.get_json_object("body", "$.timezone"), F.lit("UTC")).alias("_zone"))
+    # Such an hour does not survive the way to UTC and back.
+    back = F.convert_timezone(F.lit("UTC"), F.col("_zone"),
+                              F.convert_timezone(F.col("_zone"), F.lit("UTC"), F.col("hour")))
+    expected = expected.filter(back == F.col("hour")).drop("_zone")
     seen = (key_readings(flatten_hourly(ok, keep=("response_id",)))
             .select(F.col("response_id").alias("_rid"), F.col("datetime").alias("_hour"))
             .filter(F.col("_hour").isNotNull()))

@@ -204,23 +204,25 @@ def readings_in_range(hourly: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def _readings_for(spark: SparkSession, weather, start: str, end: str,
-                  responses_dir: str | None) -> DataFrame:
+                  responses_dir: str | None, location: str, base: str) -> DataFrame:
     s, e = parse_range(start, end)
     if callable(weather):
-        return extract_weather(spark, start, end, weather, responses_dir=responses_dir)
+        return extract_weather(spark, start, end, weather, location, base, responses_dir)
     return readings_in_range(weather, s, e)
 
 
 def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
                  weather, start: str, end: str, target: str, staging_dir: str,
                  transport: Transport | None = None, origin: str | None = None,
-                 layout: str = "by_month") -> Shape:
+                 layout: str = "by_month", location: str = DEFAULT_LOCATION,
+                 weather_base: str = "", quarantine_dir: str | None = None) -> Shape:
     """Extract the range's trips, enrich them with zones and the range's
     weather, and merge them into target with one de-duplicated write.
 
     weather is a feed (see sources.fetch), whose month windows for the range
     are fetched and stored under staging_dir once, or the feed's already
-    flattened hourly readings; only days in [start, end] are used.  A
+    flattened hourly readings; only days in [start, end] are used.  A live
+    feed needs weather_base, its address up to the place.  quarantine_dir takes dataset links whose month cannot be read.  A
     malformed range raises before anything is fetched or written.  Returns
     the batch shape.  Running the same range again changes nothing.  layout
     "by_month" (default) appends only new rows into per-month folders, so a
@@ -228,14 +230,15 @@ def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
     staged swap.
     """
     parse_range(start, end)
-    paths = staged_trip_paths(spark, pages, start, end, staging_dir, transport, origin)
+    paths = staged_trip_paths(spark, pages, start, end, staging_dir, transport, origin,
+                              quarantine_dir)
     if not paths:
         log.warning("no trip files for %s..%s; nothing saved", start, end)
         return Shape(0, 0)
     trips = scan_parquet_files(spark, paths)
     run = uuid.uuid4().hex[:12]
     readings = _readings_for(spark, weather, start, end,
-                             f"{staging_dir.rstrip('/')}/weather-responses-{run}")
+                             f"{staging_dir.rstrip('/')}/weather-responses-{run}", location, weather_base)
     batch = enrich_trips(trips, zones, readings)
     shape = store(batch, target, layout)
     log.info("saved %s..%s into %s: %s rows, %s columns", start, end, target, *shape)
@@ -245,11 +248,11 @@ def run_trip_etl(spark: SparkSession, pages: DataFrame, zones: DataFrame,
 def backfill_months(spark: SparkSession, pages: DataFrame, zones: DataFrame,
                     weather, months: list[str], target: str, staging_dir: str,
                     transport: Transport | None = None, origin: str | None = None,
-                    layout: str = "by_month") -> dict[str, Shape]:
+                    layout: str = "by_month", **options) -> dict[str, Shape]:
     """run_trip_etl for each YYYY-MM month in order, each from its first to
     its last day, into one target (weather: a feed or hourly readings).  The
     target is readable after every step and a failed month can be rerun
-    alone."""
+    alone.  Other options are those of run_trip_etl."""
     shapes = {}
     for month in sorted(months):
         first = date.fromisoformat(f"{month}-01")
@@ -257,7 +260,7 @@ def backfill_months(spark: SparkSession, pages: DataFrame, zones: DataFrame,
         shapes[month] = run_trip_etl(spark, pages, zones, weather, first.isoformat(),
                                      last.isoformat(), target,
                                      f"{staging_dir.rstrip('/')}/{month}", transport, origin,
-                                     layout)
+                                     layout, **options)
     return shapes
 
 

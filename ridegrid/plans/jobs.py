@@ -29,6 +29,9 @@ from ridegrid.operators.enrich import late_trip_rows as late
 from ridegrid.operators.enrich import transform_trips as transform
 from ridegrid.operators.enrich import trips_per_pickup_month as per_month
 from ridegrid.operators.enrich import trip_timestamps as timestamps
+from ridegrid.operators.flows import borough_flows as flows
+from ridegrid.operators.flows import hourly_zone_demand as demand
+from ridegrid.operators.flows import one_line_each
 from ridegrid.operators.sampling import weather_match_rate
 from ridegrid.operators.zones import attach_zone, attach_zones
 from ridegrid.operators.zones import prefix_dimension as prefix
@@ -276,6 +279,12 @@ def weather_requests(spark: SparkSession, folder: str,
 
 # Data quality ----------------------------------------------------------------
 
+def enriched_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched trips for sums: each trip is one row, however often its zone or hour is listed."""
+    return enrich(_t(spark, folder, TRIPS), one_line_each(_t(spark, folder, ZONES), ["LocationID"]),
+                  one_line_each(hourly_weather(spark, folder), ["day", "datetime"]))
+
+
 def late_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
     return late(_t(spark, folder, TRIPS))
 
@@ -289,8 +298,17 @@ def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fares_by_zone_and_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return fares(enrich_trips(spark, folder))
+    return fares(enriched_once(spark, folder))
 
 
 def trips_per_pickup_month(spark: SparkSession, folder: str) -> DataFrame:
-    return per_month(enrich_trips(spark, folder))
+    return per_month(enriched_once(spark, folder))
+
+
+def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
+    return flows(_t(spark, folder, TRIPS), _t(spark, folder, ZONES))
+
+
+def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return demand(_t(spark, folder, TRIPS), _t(spark, folder, ZONES),
+                  W.transform_weather(hourly_weather(spark, folder)))

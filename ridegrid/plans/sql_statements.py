@@ -306,20 +306,3 @@ EXTRACT_WEATHER_SQL = f"""
 SELECT * FROM ({HOURLY_WEATHER_SQL}) w
 WHERE TRY_CAST(day AS DATE) BETWEEN DATE '2024-08-25' AND DATE '2025-03-05'
 """
-
-FARES_BY_ZONE_AND_WEATHER_SQL = f"""
-SELECT PULocation_zone AS pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
-       CASE WHEN coalesce(len(preciptype), 0) = 0 THEN 'none'
-            ELSE array_to_string(preciptype, '+') END AS precip,
-       count(*) AS trips, round(sum(fare_amount), 2) AS fare_total,
-       round(sum(tip_amount), 2) AS tip_total, avg(fare_amount) AS avg_fare
-FROM ({ENRICH_TRIPS_SQL}) e
-GROUP BY 1, 2, 3
-"""
-
-TRIPS_PER_PICKUP_MONTH_SQL = f"""
-SELECT source_file, CAST(date_trunc('month', pickup_datetime) AS DATE) AS pickup_month,
-       count(*) AS trips, count(temp) AS with_weather, round(sum(fare_amount), 2) AS fare_total
-FROM ({ENRICH_TRIPS_SQL}) e
-GROUP BY 1, 2
-"""

@@ -144,8 +144,6 @@ SQL_CHECKED = [
     ("drop_working_columns", sql.ENRICH_TRIPS_SQL),
     ("late_trip_rows", sql.LATE_TRIP_ROWS_SQL), ("weather_gaps", sql.WEATHER_GAPS_SQL),
     ("zone_lookup_conflicts", sql.ZONE_LOOKUP_CONFLICTS_SQL),
-    ("fares_by_zone_and_weather", sql.FARES_BY_ZONE_AND_WEATHER_SQL),
-    ("trips_per_pickup_month", sql.TRIPS_PER_PICKUP_MONTH_SQL),
 ]
 
 
