@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from ridegrid.llm.words import text_slices
 
 CHECKPOINT = 128
 BLOCK_IDS = 1 << 18
-KNOWN_CHUNKS = 1 << 20
+KNOWN_CHUNKS = 1 << 21
 BLOCK_SCHEMA = ("part int, first bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
                 "checkpoints binary, payload binary")
 
@@ -43,8 +44,8 @@ class _Slots(dict):
 class ChunkEncoder:
     """Encodes texts through their white-space separated chunks, each distinct one once.
 
-    Only for tokenizers that never join characters across white space, as those
-    do that drop it.  With lower_case, A-Z are folded first, which suits tokenizers
+    Only for tokenizers that drop white space and part letters from punctuation, so that
+    chunks and their closing comma or stop encode alike anywhere.  With lower_case, A-Z are folded first, which suits tokenizers
     that lower-case anyway and makes more chunks equal.
     """
 
@@ -53,6 +54,7 @@ class ChunkEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.lower_case = Tokenizer.from_file(tokenizer_file), lower_case
+        self.marks = {ord(c): self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,"}
         self._forget()
 
     def _forget(self) -> None:
@@ -60,19 +62,30 @@ class ChunkEncoder:
         self.ids, self.begins = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
     def _learn(self) -> None:
-        new, self.slots.new = self.slots.new, []
+        """Encode the new chunks; one that ends in a letter and a comma or stop builds on the chunk without it."""
+        slots, new = self.slots, self.slots.new
         if not new:
             return
-        found = self.tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        rows = [x.ids for x in found]
-        ends = self.n_ids + np.cumsum([len(x) for x in rows])
-        while len(self.begins) <= len(self.slots):
+        stems = {c: c[:-1] for c in new if c[-1:] in b".," and c[-2:-1].isalpha()}
+        for stem in stems.values():
+            slots[stem]
+        slots.new = []
+        whole = [c for c in new if c not in stems]
+        rows = dict(zip(whole, (x.ids for x in self.tokenizer.encode_batch_fast([c.decode() for c in whole], add_special_tokens=False)), strict=True))
+        for chunk, stem in stems.items():
+            known = rows.get(stem)
+            if known is None:
+                slot = slots[stem]
+                known = self.ids[self.begins[slot]:self.begins[slot + 1]].tolist()
+            rows[chunk] = known + self.marks[chunk[-1]]
+        flat = np.fromiter(chain.from_iterable(rows[c] for c in new), np.uint32)
+        while len(self.begins) <= len(slots):
             self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
-        while len(self.ids) < ends[-1]:
+        while len(self.ids) < self.n_ids + len(flat):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.begins[len(self.slots) - len(new) + 1:len(self.slots) + 1] = ends
-        self.ids[self.n_ids:ends[-1]] = np.fromiter((i for x in rows for i in x), np.uint32, ends[-1] - self.n_ids)
-        self.n_ids = int(ends[-1])
+        self.begins[len(slots) - len(new) + 1:len(slots) + 1] = self.n_ids + np.cumsum([len(rows[c]) for c in new])
+        self.ids[self.n_ids:self.n_ids + len(flat)] = flat
+        self.n_ids += len(flat)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.slots) > KNOWN_CHUNKS:
@@ -264,7 +277,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
 
     code = [(i, int(n)) for i, n in enumerate(lengths) if n]
     spark.createDataFrame(code, "id int, bits int").coalesce(1).write.parquet(f"{path}/code")
-    (tokens.repartitionByRange("doc_id", "ids").sortWithinPartitions("doc_id", "ids")
+    (tokens.withColumn("tie", F.xxhash64("ids")).repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
      .mapInArrow(blocks, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 
