@@ -54,7 +54,8 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(doc_id, set_id, n, need, typical, tokens) of each document.
 
     tokens is its prefix, need how many of them a partner must share, n the size of its
-    set and typical how common its shingles are on average.
+    set and typical how common its shingles are on average.  Of equal sets in one task only
+    the first brings its tokens.
     """
     def every(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, offsets in text_slices(batch["text"]):
@@ -67,21 +68,23 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     table = docs.sparkSession.sparkContext.broadcast(level)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = table.value
+        level, seen = table.value, set()
         for batch in batches:
             rows: dict[str, list] = {k: [] for k in ("doc_id", "set_id", "n", "need", "typical", "tokens")}
             names = batch["doc_id"]
             for row, found in _sets(batch["text"], width):
-                n, need, typical, tokens = len(found), 0, 0.0, found
-                if n:
+                n, need, typical, tokens = len(found), 0, 0.0, None
+                own = _set_id(found) if n else None
+                if n and own not in seen:
+                    seen.add(own)
                     common = level[found & np.uint64(len(level) - 1)]
                     typical = float(common.mean())
                     by = np.argsort(common, kind="stable")
                     free = n - _least_overlap(n, percent)
                     partners = np.maximum(2.0 ** (common[by[:free + 1]] / 4) - 1 - 4 * usual, 0).sum()
                     need = 1 + min(int(np.log2(1 + partners / PARTNERS)), MOST_SHARED - 1, n - free - 1)
-                    tokens = found[by[:free + need]]
-                for key, value in zip(rows, (names[row], _set_id(found) if n else None, n, need, typical, tokens.astype(np.int64)), strict=True):
+                    tokens = found[by[:free + need]].astype(np.int64)
+                for key, value in zip(rows, (names[row], own, n, need, typical, tokens), strict=True):
                     rows[key].append(value.as_py() if key == "doc_id" else value)
             yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
@@ -97,7 +100,7 @@ def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataF
     """
     pairs = stored(pairs, "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    asked = hashed_counts(ends, lambda batch: iter([np.asarray(batch["set_id"]).view(np.uint64)]), FILTER_BITS) > 0
+    asked = hashed_counts(ends, lambda batch: iter([np.asarray(batch["set_id"]).view(np.uint64)]), FILTER_BITS, present=True)
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(asked))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,10 +143,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     found = stored(prefixes(docs, width, percent), "prefixes")
-    nodes = found.where("set_id IS NOT NULL").dropDuplicates(["set_id"])
-    tokens = nodes.select("set_id", "n", "need", "typical", F.explode("tokens").alias("token"))
-
+    nodes = found.where("tokens IS NOT NULL").select("set_id", "n", "need", "typical").dropDuplicates(["set_id"])
     token = Window.partitionBy("token")
+    # Most shingles of a prefix occur in one set only and end here.
+    tokens = stored(found.select("set_id", F.explode("tokens").alias("token"))
+                    .withColumn("low", F.min("set_id").over(token)).withColumn("high", F.max("set_id").over(token))
+                    .where("low <> high").select("token", "set_id").distinct().join(nodes, "set_id"), "tokens")
+
     near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     centred = (tokens.withColumn("top", F.max(F.struct("typical", "set_id", "n", "need")).over(token))
                .where("set_id <> top.set_id")

@@ -119,7 +119,7 @@ def with_perplexity(docs: DataFrame, model: tuple[dict[str, int], np.ndarray], c
 
 def _trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """(doc_id, lang, text) of the documents in ids; a table of fixed size keeps most other texts out of the shuffle."""
-    asked = hashed_counts(ids, lambda batch: iter([batch["doc_id"].to_numpy().view(np.uint64)]), FILTER_BITS) > 0
+    asked = hashed_counts(ids, lambda batch: iter([batch["doc_id"].to_numpy().view(np.uint64)]), FILTER_BITS, present=True)
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(asked))
 
     def maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
