@@ -46,16 +46,36 @@ def _set_id(found: np.ndarray) -> int:
     return int((mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)).astype(np.int64))
 
 
+def _profile(found: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each of n / 4 to n / 2 equal ranges of hashes.
+
+    Hashes are evenly spread, so a range holds a few and one byte a count is enough.
+    """
+    bits = max(1, len(found).bit_length() - 2)
+    return np.bincount((found >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8)
+
+
+def _may_be_alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """False only where the profiles of two sets rule out that similarity.
+
+    Two sets share no more of a range than the smaller of their counts.
+    """
+    size = min(len(x), len(y))
+    x, y = (profile.reshape(size, -1).sum(axis=1, dtype=np.int64) for profile in (x, y))
+    shared = int(np.minimum(x, y).sum())
+    return 100 * shared >= percent * (int(x.sum() + y.sum()) - shared)
+
+
 def _least_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, set_id, n, need, typical, tokens) of each document.
+    """(doc_id, set_id, n, need, typical, profile, tokens) of each document.
 
     tokens is its prefix, need how many of them a partner must share, n the size of its
     set and typical how common its shingles are on average.  Of equal sets in one task only
-    the first brings its tokens.
+    the first brings its profile and tokens.
     """
     def every(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for _, data, offsets in text_slices(batch["text"]):
@@ -70,10 +90,10 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level, seen = table.value, set()
         for batch in batches:
-            rows: dict[str, list] = {k: [] for k in ("doc_id", "set_id", "n", "need", "typical", "tokens")}
+            rows: dict[str, list] = {k: [] for k in schema.names}
             names = batch["doc_id"]
             for row, found in _sets(batch["text"], width):
-                n, need, typical, tokens = len(found), 0, 0.0, None
+                n, need, typical, profile, tokens = len(found), 0, 0.0, None, None
                 own = _set_id(found) if n else None
                 if n and own not in seen:
                     seen.add(own)
@@ -84,21 +104,31 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     partners = np.maximum(2.0 ** (common[by[:free + 1]] / 4) - 1 - 4 * usual, 0).sum()
                     need = 1 + min(int(np.log2(1 + partners / PARTNERS)), MOST_SHARED - 1, n - free - 1)
                     tokens = found[by[:free + need]].astype(np.int64)
-                for key, value in zip(rows, (names[row], own, n, need, typical, tokens), strict=True):
+                    profile = _profile(found).tobytes()
+                for key, value in zip(rows, (names[row], own, n, need, typical, profile, tokens), strict=True):
                     rows[key].append(value.as_py() if key == "doc_id" else value)
             yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("need", pa.int32()),
-                        ("typical", pa.float32()), ("tokens", pa.list_(pa.int64()))])
-    return docs.mapInArrow(build, "doc_id bigint, set_id bigint, n int, need int, typical float, tokens array<bigint>")
+                        ("typical", pa.float32()), ("profile", pa.binary()), ("tokens", pa.list_(pa.int64()))])
+    return docs.mapInArrow(build, "doc_id bigint, set_id bigint, n int, need int, typical float, profile binary, tokens array<bigint>")
 
 
-def _alike(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _alike(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of pairs(a, b) whose whole sets reach the threshold.
 
-    Only texts that a table of fixed size says may be in a pair leave their task.
+    Small profiles(set_id, profile) rule most other pairs out first.  Then only texts that
+    a table of fixed size says may be in a pair leave their task.
     """
-    pairs = stored(pairs, "pairs")
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_may_be_alike(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8), percent)
+                    for x, y in zip(batch["x"], batch["y"], strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    pairs = stored(pairs.join(profiles.select(F.col("set_id").alias("a"), F.col("profile").alias("x")), "a")
+                   .join(profiles.select(F.col("set_id").alias("b"), F.col("profile").alias("y")), "b")
+                   .select("a", "b", "x", "y").mapInArrow(possible, "a bigint, b bigint"), "pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     asked = hashed_counts(ends, lambda batch: iter([np.asarray(batch["set_id"]).view(np.uint64)]), FILTER_BITS, present=True)
     table = docs.sparkSession.sparkContext.broadcast(np.packbits(asked))
@@ -144,6 +174,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     found = stored(prefixes(docs, width, percent), "prefixes")
     nodes = found.where("tokens IS NOT NULL").select("set_id", "n", "need", "typical").dropDuplicates(["set_id"])
+    profiles = found.where("tokens IS NOT NULL").select("set_id", "profile").dropDuplicates(["set_id"])
     token = Window.partitionBy("token")
     # Most shingles of a prefix occur in one set only and end here.
     tokens = stored(found.select("set_id", F.explode("tokens").alias("token"))
@@ -156,7 +187,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                .select(F.col("set_id").alias("a"), F.col("top.set_id").alias("b"), "n", F.col("top.n").alias("m"),
                        F.least("need", "top.need").alias("need")).where(near))
     shared = lambda pairs: pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b")
-    first = stored(_alike(shared(centred), docs, width, percent), "alike")
+    first = stored(_alike(shared(centred), profiles, docs, width, percent), "alike")
     known = connected_components(first)
 
     grouped = (tokens.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -166,7 +197,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     other = mixed.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("need").alias("need_b"), F.col("component").alias("component_b"))
     across = (mixed.join(other, "token").where("set_id < b AND component <> component_b").where(near)
               .select(F.col("set_id").alias("a"), "b", F.least("need", "need_b").alias("need")))
-    second = _alike(shared(across), docs, width, percent)
+    second = _alike(shared(across), profiles, docs, width, percent)
 
     reached = connected_components(first.unionByName(second)).withColumnRenamed("node", "set_id")
     classes = (found.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))

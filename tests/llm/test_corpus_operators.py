@@ -55,6 +55,20 @@ def test_similar_documents_equal_brute_force(spark):
     assert Counter(map(tuple, found)) == Counter((rows[k][0], len(rows[k][1]), least[group[k]]) for k in range(len(rows)))
 
 
+def test_profiles_rule_out_no_alike_sets():
+    rng = np.random.default_rng(5)
+    ruled_out = 0
+    for n in (1, 2, 3, 7, 40, 255, 256, 3000):
+        for changed in (0, 1, n // 12, n // 3, n):
+            x = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+            y = np.unique(np.concatenate([x[changed:], rng.integers(0, 1 << 64, changed, dtype=np.uint64)]))
+            shared = len(np.intersect1d(x, y))
+            possible = jaccard_join._may_be_alike(jaccard_join._profile(x), jaccard_join._profile(y), 85)
+            assert possible or 100 * shared < 85 * (len(x) + len(y) - shared)
+            ruled_out += not possible
+    assert ruled_out >= 6
+
+
 def test_archive_round_trip(spark, tmp):
     import os
 
