@@ -10,7 +10,7 @@ by table lookup and needs no other block.
 from __future__ import annotations
 
 import os
-import zlib
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -25,6 +25,8 @@ from ridegrid.llm.words import text_slices
 CHECKPOINT = 128
 BLOCK_IDS = 1 << 18
 KNOWN_CHUNKS = 1 << 21
+#: ASCII signs other than letters, digits and white space.
+SIGNS = string.punctuation.encode()
 BLOCK_SCHEMA = ("part int, first bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
                 "checkpoints binary, payload binary")
 
@@ -41,49 +43,74 @@ class _Slots(dict):
         return slot
 
 
+def _is_plain(text: str) -> bool:
+    """Whether it is lower-case Latin letters that no normal form or case folding changes."""
+    return text.isalpha() and text.islower() and max(text) < "\u0250"
+
+
 class ChunkEncoder:
     """Encodes texts through their white-space separated chunks, each distinct one once.
 
-    Only for tokenizers that drop white space and part letters from punctuation, so that
-    chunks and their closing comma or stop encode alike anywhere.  With lower_case, A-Z are folded first, which suits tokenizers
-    that lower-case anyway and makes more chunks equal.
+    Only for byte-level tokenizers that drop white space and part letters from punctuation, so that
+    words and the signs that close them encode alike anywhere, and that change plain lower-case
+    letters in no way before their model sees them.  With lower_case, A-Z are folded first, which
+    suits tokenizers that lower-case anyway and makes more chunks equal.
     """
 
     def __init__(self, tokenizer_file: str, lower_case: bool):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.lower_case = Tokenizer.from_file(tokenizer_file), lower_case
-        self.marks = {ord(c): self.tokenizer.encode(c, add_special_tokens=False).ids for c in ".,"}
+        self.letters_only = Tokenizer(self.tokenizer.model)
+        self.letters_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self._forget()
 
     def _forget(self) -> None:
         self.slots, self.n_ids = _Slots(), 0
         self.ids, self.begins = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
 
+    def _encoded(self, chunks: list[bytes]) -> dict[bytes, list[int]]:
+        """The ids of each chunk; plain lower-case words skip the tokenizer's slow search for word bounds."""
+        texts = [c.decode() for c in chunks]
+        plain = [_is_plain(t) for t in texts]
+        rows = {}
+        for tokenizer, kind in ((self.letters_only, True), (self.tokenizer, False)):
+            found = tokenizer.encode_batch_fast([t for t, p in zip(texts, plain, strict=True) if p == kind], add_special_tokens=False)
+            rows.update(zip((c for c, p in zip(chunks, plain, strict=True) if p == kind), (x.ids for x in found), strict=True))
+        return rows
+
     def _learn(self) -> None:
-        """Encode the new chunks; one that ends in a letter and a comma or stop builds on the chunk without it."""
+        """Encode the new chunks; a word with closing signs joins the ids of both."""
         slots, new = self.slots, self.slots.new
         if not new:
             return
-        stems = {c: c[:-1] for c in new if c[-1:] in b".," and c[-2:-1].isalpha()}
-        for stem in stems.values():
-            slots[stem]
+        parts = {}
+        for chunk in new:
+            word = chunk.rstrip(SIGNS)
+            if len(word) < len(chunk) and _is_plain(word.decode()[-1:]) and b"<|" not in chunk:
+                parts[chunk] = word, chunk[len(word):]
+        for part in chain.from_iterable(parts.values()):
+            slots[part]
         slots.new = []
-        whole = [c for c in new if c not in stems]
-        rows = dict(zip(whole, (x.ids for x in self.tokenizer.encode_batch_fast([c.decode() for c in whole], add_special_tokens=False)), strict=True))
-        for chunk, stem in stems.items():
-            known = rows.get(stem)
-            if known is None:
-                slot = slots[stem]
-                known = self.ids[self.begins[slot]:self.begins[slot + 1]].tolist()
-            rows[chunk] = known + self.marks[chunk[-1]]
-        flat = np.fromiter(chain.from_iterable(rows[c] for c in new), np.uint32)
+        rows = self._encoded([c for c in new if c not in parts])
+
+        def known(chunk: bytes) -> list[int]:
+            if chunk not in rows:
+                slot = slots[chunk]
+                rows[chunk] = self.ids[self.begins[slot]:self.begins[slot + 1]].tolist()
+            return rows[chunk]
+
+        for chunk, (word, signs) in parts.items():
+            rows[chunk] = known(word) + known(signs)
+        sizes = [len(rows[c]) for c in new]
+        flat = np.fromiter(chain.from_iterable(rows[c] for c in new), np.uint32, sum(sizes))
         while len(self.begins) <= len(slots):
             self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
         while len(self.ids) < self.n_ids + len(flat):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.begins[len(slots) - len(new) + 1:len(slots) + 1] = self.n_ids + np.cumsum([len(rows[c]) for c in new])
+        self.begins[len(slots) - len(new) + 1:len(slots) + 1] = self.n_ids + np.cumsum(sizes)
         self.ids[self.n_ids:self.n_ids + len(flat)] = flat
         self.n_ids += len(flat)
 
@@ -93,7 +120,7 @@ class ChunkEncoder:
         # Control tokens such as <|x|> are matched before lower-casing.
         chunks = [(x.lower() if self.lower_case and b"<|" not in x else x).split() for x in texts]
         counts = np.array([len(x) for x in chunks])
-        at = np.fromiter((self.slots[c] for x in chunks for c in x), np.int64, counts.sum())
+        at = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(chunks)), np.int64, counts.sum())
         self._learn()
         begins = self.begins[at]
         lengths = self.begins[at + 1] - begins

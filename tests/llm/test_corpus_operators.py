@@ -69,6 +69,19 @@ def test_profiles_rule_out_no_alike_sets():
     assert ruled_out >= 6
 
 
+def test_chunks_encode_like_whole_texts():
+    import os
+
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Abc's ÉTÉ é, ét... don't 3.14!! ß### a.b.c can't.’ #'s a#'s 'S x'LL.", "İstanbul İ, ªº. ŉ, ǅ ẞ; x\x85y a\u00a0b क़, e\u0301, e\u0301",
+             "<|endoftext|> abc<|endoftext|> x<|ENDOFTEXT|>, <| ab<|.", "", " ", "abc, abc abc. ABC,, ###"]
+    tokenizer, encoder = Tokenizer.from_file(file), token_archive.ChunkEncoder(file, lower_case=True)
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode([t.encode() for t in texts])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_archive_round_trip(spark, tmp):
     import os
 
