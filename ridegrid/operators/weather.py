@@ -156,6 +156,43 @@ def attach_weather(trips: DataFrame, keyed: DataFrame, pickup: str, ties: str =
     return joined.select(*trips.columns, *WEATHER_MEASURES)
 
 
+def _window_hours(zone: Column) -> Column:
+    """Every hour of window_start to window_end that the time zone has; null for an impossible window."""
+    start, end = (F.to_timestamp_ntz(F.date_format(c, "yyyy-MM-dd")) for c in ("window_start", "window_end"))
+    hours = F.when(start <= end, F.sequence(start, end + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR")))
+    # An hour that clocks skip in spring does not survive the way to UTC and back.
+    return F.filter(hours, lambda hour: hour == F.convert_timezone(
+        F.lit("UTC"), zone, F.convert_timezone(zone, F.lit("UTC"), hour)))
+
+
+def refetch_requests(responses: DataFrame, zone: str = "America/New_York") -> DataFrame:
+    """Weather windows to request again, with the reason and how many hours lack a reading.
+
+    A window (window_start, window_end, url) may have several responses.  With a usable one it
+    is listed for its 'missing_hours'; without any, for the outcome of the newest response, and
+    all of its hours are missing.  Windows and readings meet in one aggregation, which
+    treats null urls as equal.
+    """
+    window = ["window_start", "window_end", "url"]
+    outcome = response_outcome(F.col("status"), F.col("body"))
+    judged = responses.withColumn("outcome", outcome)
+    expected = (judged.groupBy(*window)
+                .agg(F.bool_or(F.col("outcome") == "ok").alias("usable"),
+                     F.max_by("outcome", F.struct("fetched_at", "response_id")).alias("newest"))
+                .withColumn("hour", F.explode_outer(_window_hours(F.lit(zone)))))
+    read = key_readings(flatten_hourly(judged.filter(F.col("outcome") == "ok"), keep=tuple(window)))
+    hours = (expected.withColumn("read", F.lit(False))
+             .unionByName(read.select(*window, F.col("datetime").alias("hour"), F.lit(True).alias("read")),
+                          allowMissingColumns=True)
+             .groupBy(*window, "hour")
+             .agg(F.max("usable").alias("usable"), F.max("newest").alias("newest"), F.bool_or("read").alias("read")))
+    return (hours.filter(F.col("usable").isNotNull())
+            .groupBy(*window)
+            .agg(F.max(F.when(F.col("usable"), "missing_hours").otherwise(F.col("newest"))).alias("reason"),
+                 F.count_if(F.col("hour").isNotNull() & ~F.col("read")).alias("missing_hours"))
+            .filter((F.col("missing_hours") > 0) | (F.col("reason") != "missing_hours")))
+
+
 def weather_gaps(responses: DataFrame) -> DataFrame:
     """Hours of each successful response's window that have no reading.
 
@@ -165,18 +202,9 @@ def weather_gaps(responses: DataFrame) -> DataFrame:
     the window again, since trips in that hour get NULL weather.
     """
     ok = responses.filter((F.col("status") == 200) & is_json_object(F.col("body")))
-    expected = ok.select(
-        "response_id",
-        F.explode(F.sequence(
-            F.to_timestamp_ntz(F.date_format("window_start", "yyyy-MM-dd")),
-            F.to_timestamp_ntz(F.date_format("window_end", "yyyy-MM-dd"))
-            + F.expr("INTERVAL 23 HOURS"),
-            F.expr("INTERVAL 1 HOUR"))).alias("hour"),
-        F.coalesce(F.get_json_object("body", "$.timezone"), F.lit("UTC")).alias("_zone"))
-    # Such an hour does not survive the way to UTC and back.
-    back = F.convert_timezone(F.lit("UTC"), F.col("_zone"),
-                              F.convert_timezone(F.col("_zone"), F.lit("UTC"), F.col("hour")))
-    expected = expected.filter(back == F.col("hour")).drop("_zone")
+    zoned = ok.select("response_id", "window_start", "window_end",
+                      F.coalesce(F.get_json_object("body", "$.timezone"), F.lit("UTC")).alias("_zone"))
+    expected = zoned.select("response_id", F.explode(_window_hours(F.col("_zone"))).alias("hour"))
     seen = (key_readings(flatten_hourly(ok, keep=("response_id",)))
             .select(F.col("response_id").alias("_rid"), F.col("datetime").alias("_hour"))
             .filter(F.col("_hour").isNotNull()))

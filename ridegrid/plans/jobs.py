@@ -293,6 +293,10 @@ def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return W.weather_gaps(_t(spark, folder, RESPONSES))
 
 
+def weather_refetch_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return W.refetch_requests(_t(spark, folder, RESPONSES))
+
+
 def zone_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return conflicts(_t(spark, folder, ZONES))
 

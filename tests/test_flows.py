@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from ridegrid.operators.flows import borough_flows, hourly_zone_demand, one_line_each
-from ridegrid.operators.weather import weather_gaps
+from ridegrid.operators.weather import refetch_requests, weather_gaps
 
 TRIPS = ("tpep_pickup_datetime timestamp_ntz, PULocationID int, DOLocationID int, fare_amount double, "
          "trip_distance double, source_file string")
@@ -47,3 +47,18 @@ def test_hour_skipped_in_spring_is_no_gap(spark):
     responses = spark.createDataFrame([(1, date(2025, 3, 9), date(2025, 3, 9), 200, body)],
                                       "response_id bigint, window_start date, window_end date, status int, body string")
     assert [tuple(r) for r in weather_gaps(responses).collect()] == [(1, datetime(2025, 3, 9, 7))]
+
+
+def test_refetch_lists_failed_windows_and_missing_hours(spark):
+    day = date(2025, 3, 9)
+    body = lambda hours: json.dumps({"days": [{"datetime": "2025-03-09", "hours": [{"datetime": f"{h:02}:00:00"} for h in hours]}]})
+    at = lambda h: datetime(2025, 4, 1, h)
+    responses = spark.createDataFrame([
+        # Two usable responses of one window complete each other but for 07:00; clocks skip 02:00.
+        (1, day, day, "a", 200, at(1), body(range(0, 7))), (2, day, day, "a", 200, at(2), body(range(8, 24))), (3, day, day, "a", 500, at(3), "down"),
+        (4, day, day, "b", 200, at(1), body(range(24))),
+        (5, day, day, None, 500, at(2), "down"), (6, day, day, None, 429, at(2), "slow"), (7, day, day, None, 200, at(1), "{"),
+        (8, day, None, "c", 200, at(1), "{")],
+        "response_id bigint, window_start date, window_end date, url string, status int, fetched_at timestamp_ntz, body string")
+    assert {tuple(r)[2:] for r in refetch_requests(responses).collect()} == {
+        ("a", "missing_hours", 1), (None, "rate_limited", 23), ("c", "malformed", 0)}
