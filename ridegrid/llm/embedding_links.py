@@ -1,8 +1,9 @@
 """Links nearly equal vectors through a pivot-permutation index.
 
-Reference points (pivots) are a bounded sample of the vectors.  A vector is described
-by its nearest pivots in order and enters the inverted list of each.  Vectors that meet
-in a list and share enough pivots are compared exactly.  Lists are cut into
+Reference points (pivots) are a bounded sample of the vectors, thinned so that near copies have one
+pivot at most among them.  A vector is described by its nearest pivots in order and enters the
+inverted list of each; one that links with a pivot enters that list alone, where all it links
+with are.  Vectors that meet in a list are compared exactly.  Lists are cut into
 blocks, and a task compares two blocks, so a list of any length is whole work for many tasks.
 """
 
@@ -19,24 +20,37 @@ from ridegrid.llm.components import connected_components
 from ridegrid.llm.storage import stored
 
 NEAREST = 8
-SHARED = 2
+#: Least angle between pivots, in link angles.  Above 3, vectors that link never link with two different pivots;
+#: at 3.2, a vector has at most four pivots within two link angles, so that they are among its NEAREST.
+APART = 3.2
 MOST_PIVOTS = 4096
 VECTORS_A_PIVOT = 256
 BLOCK = 1024
 
 
-def _pivots(nodes: DataFrame) -> np.ndarray:
-    """A sample of unit vectors: one for VECTORS_A_PIVOT vectors, between 16 and MOST_PIVOTS."""
+def thinned(units: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit vectors that lie APART link angles or more from all kept before them."""
+    most = np.cos(min(APART * np.arccos(np.clip(cosine, -1, 1)), np.pi))
+    free, kept = np.ones(len(units), bool), []
+    for k in range(len(units)):
+        if free[k]:
+            kept.append(k)
+            free &= units @ units[k] <= most
+    return units[kept]
+
+
+def _pivots(nodes: DataFrame, cosine: float) -> np.ndarray:
+    """A thinned sample of unit vectors: one for VECTORS_A_PIVOT vectors, between 16 and MOST_PIVOTS, before thinning."""
     n = min(max(nodes.count() // VECTORS_A_PIVOT, 16), MOST_PIVOTS)
     rows = nodes.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(n).select("unit").collect()
     if not rows:
         return np.zeros((0, 0))
     size = len(rows[0][0])
-    return np.array([r[0] for r in rows if len(r[0]) == size])
+    return thinned(np.array([r[0] for r in rows if len(r[0]) == size]), cosine)
 
 
-def _described(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """nodes with `near`, the numbers of their nearest pivots, nearest first.
+def _described(nodes: DataFrame, pivots: np.ndarray, cosine: float) -> DataFrame:
+    """nodes with `near`, the numbers of their nearest pivots, nearest first; only the first where it links with the vector.
 
     Vectors of another length than the pivots share one list.
     """
@@ -49,7 +63,9 @@ def _described(nodes: DataFrame, pivots: np.ndarray) -> DataFrame:
             for unit in batch["unit"]:
                 x = unit.values.to_numpy()
                 if len(x) == pivots.shape[1]:
-                    near.append(np.argsort(-(pivots @ x), kind="stable")[:NEAREST].tolist())
+                    close = pivots @ x
+                    order = np.argsort(-close, kind="stable")
+                    near.append(order[:1 if close[order[0]] >= cosine else NEAREST].tolist())
                 else:
                     near.append([0])
             yield batch.append_column("near", pa.array(near, pa.list_(pa.int32())))
@@ -68,11 +84,10 @@ def _compare(cosine: float):
         for row, own in enumerate(table["near"].to_pylist()):
             near[row, own] = 1
         used = np.flatnonzero(near.any(0))
-        before, near = near[:, used[used < pivot]], near[:, used]
+        before = near[:, used[used < pivot]]
         a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        least = np.minimum(SHARED, np.minimum(near[a].sum(1)[:, None], near[b].sum(1)[None, :]))
         # A pair that shares several pivots belongs to the list of the first.
-        here = (near[a] @ near[b].T >= least) & (before[a] @ before[b].T == 0)
+        here = before[a] @ before[b].T == 0
         linked = here & (unit[a] @ unit[b].T >= cosine)
         if low == high:
             np.fill_diagonal(linked, False)
@@ -115,7 +130,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
              .select("node", F.concat_ws(":", F.size("embedding"), "label").alias("label"), "copies",
                      F.transform("unit", lambda x: x / F.col("norm")).alias("unit")))
     nodes = stored(nodes, "nodes")
-    lists = stored(_described(nodes, _pivots(nodes)), "lists").withColumn("pivot", F.explode("near"))
+    lists = stored(_described(nodes, _pivots(nodes, cosine), cosine), "lists").withColumn("pivot", F.explode("near"))
     sizes = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (lists.join(sizes, ["label", "pivot"])
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))

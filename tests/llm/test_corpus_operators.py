@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,17 @@ def test_linked_vectors_equal_brute_force(spark):
     assert found[400].component_id == 0 and not found[400].kept
 
 
+def test_links_inside_a_large_family_of_near_copies(spark):
+    drawn = np.random.default_rng(8)
+    x = drawn.normal(size=64) + drawn.normal(size=(20000, 64)) * 0.115
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(len(x)), "embedding": list(x), "label": np.zeros(len(x), np.int32)}))
+    found = embedding_links.linked_vectors(rows).agg(F.sum("n_links"), F.max("component_id")).first()
+    x = (x / np.linalg.norm(x, axis=1)[:, None]).astype(np.float32)
+    links = sum(int((x[k:k + 2000] @ x.T >= 0.98).sum()) for k in range(0, len(x), 2000)) - len(x)
+    assert links > 0.5 * len(x) ** 2
+    assert 0.99 * links < found[0] < 1.001 * links and found[1] == 0
+
+
 def test_shards_are_exact_and_complete(spark):
     docs = corpus(spark).repartition(5)
     rows = sharding.shuffled_into_shards(docs, 4).collect()
