@@ -24,6 +24,10 @@ GRAMS = CLASSES ** ORDER
 #: Languages with a model of their own, those with most trusted documents; all others share one.
 OWN_MODELS = 15
 FILTER_BITS = 24
+#: Lengths are told apart by powers of two, up to the longest string.
+BANDS = 32
+#: Held-out documents from which on a band's own limit stands alone.
+ENOUGH = 100
 
 
 def _classes() -> np.ndarray:
@@ -131,11 +135,25 @@ def _trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.mapInArrow(maybe, docs.schema).join(ids, "doc_id")
 
 
+def limits_by_length(found: dict[int | None, tuple[int, float]]) -> list[float]:
+    """A limit for each band of lengths from (documents, quantile) of those seen; None has that of all lengths.
+
+    A band with too few documents takes the next shorter one's limit if that is larger, the first that of all lengths.
+    """
+    limits, last = [], found[None][1]
+    for band in range(BANDS):
+        n, own = found.get(band, (0, 0.0))
+        last = own if n >= ENOUGH else max(own, last)
+        limits.append(last)
+    return limits
+
+
 def judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataFrame:
     """docs(doc_id, text, lang, ...) with perplexity, limit and accepted.
 
     Text is trusted where labels(doc_id, quality) has quality 1.  Four fifths of it train the model.  The
-    limit of a language is that quantile of the perplexities of its other trusted documents; a language without any takes the largest limit of all.
+    limit is that quantile of the perplexities of the other trusted documents of the same language and about the same
+    length, as short clean texts vary far more than long ones; a language without any takes the largest limit of all.
     Texts that are null or too short to score are not accepted.  Without trusted text nothing
     can be judged, and every text that has a score is accepted.
     """
@@ -143,11 +161,18 @@ def judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataF
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     model = train(_trusted(texts, ids.where(~held_out)))
-    limits = {r[0]: r[1] for r in with_perplexity(texts, model).drop("text").join(ids.where(held_out), "doc_id").groupBy("lang")
-              .agg(F.percentile_approx("perplexity", quantile, 10000)).collect() if r[1] is not None}
-    most = max(limits.values(), default=float("inf"))
-    table = docs.sparkSession.createDataFrame([*limits.items()], "of string, limit double")
+    band = F.least(F.floor(F.log2(F.greatest(F.octet_length(F.col("text").cast("string")), F.lit(1)))), F.lit(BANDS - 1)).cast("int")
+    found: dict[str | None, dict] = {}
+    for lang, every, length, n, limit in (
+            with_perplexity(texts, model).withColumn("band", band).drop("text").join(ids.where(held_out), "doc_id")
+            .where("perplexity IS NOT NULL").rollup(F.struct("lang").alias("of"), "band")
+            .agg(F.grouping("band").alias("every"), F.count("*").alias("n"), F.percentile_approx("perplexity", quantile, 10000).alias("limit"))
+            .where("of IS NOT NULL").select("of.lang", "every", "band", "n", "limit").collect()):
+        found.setdefault(lang, {})[None if every else length] = n, limit
+    limits = {lang: limits_by_length(own) for lang, own in found.items()}
+    most = [max(own) for own in zip(*limits.values(), strict=True)] or [float("inf")] * BANDS
+    table = docs.sparkSession.createDataFrame([*limits.items()], "of string, limits array<double>")
     rows = with_perplexity(docs.drop("perplexity", "limit", "accepted"), model)
     return (rows.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
-            .withColumn("limit", F.coalesce("limit", F.lit(most)))
+            .withColumn("limit", F.get(F.coalesce("limits", F.array(*map(F.lit, most))), F.coalesce(band, F.lit(0)))).drop("limits")
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))))

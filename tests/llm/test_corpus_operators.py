@@ -184,6 +184,18 @@ def test_quality_model_tells_prose_from_noise(spark):
     assert np.mean([accepted[k] for k in range(201, 400) if k % 4]) > 0.9
 
 
+def test_long_junk_is_not_excused_by_short_texts(spark):
+    # Made-up texts: clean ones of one odd word or of sixty plain ones, and long ones with noise in every third word.
+    drawn = random.Random(6)
+    noise = lambda n: "".join(drawn.choices("qxzjkvwy", k=n))
+    docs = [(k, noise(9) if k % 2 else words(60, k), "en") for k in range(2000)]
+    docs += [(k, " ".join(noise(6) if n % 3 == 0 else w for n, w in enumerate(words(60, k).split())), "en") for k in range(2000, 2100)]
+    rows = language_model.judged(spark.createDataFrame(docs, "doc_id bigint, text string, lang string"),
+                                 spark.createDataFrame([(k, int(k < 2000)) for k in range(2100)], "doc_id bigint, quality int")).collect()
+    assert sum(r.accepted for r in rows if r.doc_id < 2000) > 1950
+    assert not any(r.accepted for r in rows if r.doc_id >= 2000)
+
+
 def test_kneser_ney_sums_to_one():
     counts = np.random.default_rng(2).poisson(0.05, language_model.GRAMS)
     assert np.exp(language_model.kneser_ney(counts)).reshape(-1, language_model.CLASSES).sum(1) == pytest.approx(1, abs=1e-4)
