@@ -1,8 +1,9 @@
 """Keeps documents that read like trusted text, by an n-gram language model of each language.
 
-The model is an interpolated modified Kneser-Ney model of four letters, over 32 classes of
-characters.  Its counts cover all trusted text and are summed in pieces by many tasks; their
-table has the same size however large the corpus is, so that tasks join it to their documents in place.
+The model is an interpolated modified Kneser-Ney model of six bytes.  The n-grams of all trusted
+text are counted in a table that is dealt out by language and context, so it may grow with the
+corpus.  Documents are packed in blocks.  Each block asks the table once for every n-gram that it holds, and
+the answers are joined to the block.
 """
 
 from __future__ import annotations
@@ -11,18 +12,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from ridegrid.llm.hashed_counts import hashed_counts
 from ridegrid.llm.storage import stored
-from ridegrid.llm.words import text_slices
+from ridegrid.llm.words import mix, text_slices
 
-ORDER = 4
-CLASSES = 32
-GRAMS = CLASSES ** ORDER
-#: Languages with a model of their own, those with most trusted documents; all others share one.
-OWN_MODELS = 15
+ORDER = 6
+#: The lowest order; its contexts decide in which piece of the table all longer n-grams are.
+LEAST_ORDER = 3
+PIECES = 64
 FILTER_BITS = 24
 #: Lengths are told apart by powers of two, up to the longest string.
 BANDS = 32
@@ -30,95 +32,157 @@ BANDS = 32
 ENOUGH = 100
 
 
-def _classes() -> np.ndarray:
-    """a-z apart; one class each for capitals, digits, white space, commas and stops, other signs, and other scripts' bytes."""
-    kind = np.full(256, 31)
-    kind[:128] = 30
-    kind[97:123] = np.arange(26)
-    kind[65:91], kind[48:58] = 26, 27
-    kind[[9, 10, 11, 12, 13, 32]], kind[[44, 46]] = 28, 29
-    return kind
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The ORDER bytes that end at each byte, as a number; zeros stand before the beginning of a text."""
+    gram = data.astype(np.int64)
+    into = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    for k in range(1, ORDER):
+        gram[k:] |= np.where(into[k:] >= k, data[:-k].astype(np.int64) << (8 * k), 0)
+    return gram
 
 
-_CLASS = _classes()
+def _piece(grams: np.ndarray) -> np.ndarray:
+    """Where in the table n-grams are, by the context of the lowest order."""
+    context = (grams >> 8) & ((1 << 8 * (LEAST_ORDER - 1)) - 1)
+    return (mix(context.astype(np.uint64)) % np.uint64(PIECES)).astype(np.int64)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The number of the gram that ends at each byte; the first ORDER - 1 are partial."""
-    kind = _CLASS[data]
-    gram = np.zeros(len(kind), np.int64)
-    for k in range(ORDER):
-        gram[k:] += kind[:len(kind) - k] * CLASSES ** k
-    return gram
+def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray, pa.Array]]:
+    """(language, rows, texts) for each language of a batch."""
+    langs = batch["lang"].dictionary_encode()
+    code = langs.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    for k in np.unique(code):
+        rows = np.flatnonzero(code == k)
+        yield None if k < 0 else langs.dictionary[int(k)].as_py(), rows, batch["text"].take(pa.array(rows))
 
 
-def _whole(offsets: np.ndarray, n: int) -> np.ndarray:
-    """Which bytes end a gram that lies in one text."""
-    whole = np.ones(n + ORDER, bool)
-    for k in range(ORDER - 1):
-        whole[offsets[:-1] + k] = False
-    return whole[:n]
+def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of texts in order, and how often each occurs."""
+    found = [np.unique(_grams(data, offsets), return_counts=True) for _, data, offsets in text_slices(texts)]
+    grams, at = np.unique(np.concatenate([np.zeros(0, np.int64), *(x[0] for x in found)]), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate([np.zeros(0), *(x[1] for x in found)]), len(grams)).astype(np.int64)
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the probability of each gram's last letter after the others.
+def _pack(values: np.ndarray) -> bytes:
+    """Sorted numbers as compressed steps, equal places of all steps side by side."""
+    return pa.compress(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
-    Lower orders count in how many contexts a gram occurs; each order has discounts for
-    counts of one, two and more.
-    """
-    orders = [counts.reshape(-1, CLASSES)]
-    while orders[-1].size > CLASSES:
-        orders.append((orders[-1].reshape(CLASSES, -1) > 0).sum(0).reshape(-1, CLASSES))
-    lower = np.full(CLASSES, 1 / CLASSES)
-    for c in reversed(orders):
-        n = [max(int((c == k).sum()), 1) for k in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1])
-        off = np.array([0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k) for k in (1, 2, 3))])[np.minimum(c, 3)]
-        total = c.sum(1, keepdims=True)
-        fallback = np.broadcast_to(lower.reshape(1, -1), (max(c.size // lower.size, 1), lower.size)).reshape(c.shape)
-        lower = np.where(total > 0, (c - off + off.sum(1, keepdims=True) * fallback) / np.maximum(total, 1), fallback).ravel()
-    return np.log(lower).astype(np.float32)
 
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    raw = np.frombuffer(pa.decompress(packed, n * 8, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(8, -1).T).view("<i8").ravel().cumsum()
 
-def train(trusted: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """(number of each language with a model of its own, log probabilities of each model) from trusted(lang, text).
 
-    Model 0 is that of all other languages and of none.
-    """
-    trusted = stored(trusted.select("lang", "text"), "trusted")
-    most = trusted.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(OWN_MODELS).collect()
-    own = {row[0]: k for k, row in enumerate(most, 1)}
+def _find(values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each asked number in sorted values, and whether it is there."""
+    at = np.minimum(np.searchsorted(values, asked), max(len(values) - 1, 0))
+    return at, values[at] == asked if len(values) else np.zeros(len(asked), bool)
+
 
-    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        model = np.array([own.get(x, 0) for x in batch["lang"].to_pylist()])
-        for row, data, offsets in text_slices(batch["text"]):
-            place = np.repeat(model[row:row + len(offsets) - 1], np.diff(offsets)) * GRAMS
-            yield (_grams(data) + place)[_whole(offsets, len(data))].astype(np.uint64)
+def kneser_ney(grams: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the probability of the last byte of each asked n-gram after the others.
 
-    counts = hashed_counts(trusted, count, (GRAMS * (len(own) + 1) - 1).bit_length())
-    return own, np.stack([kneser_ney(x) for x in counts[:GRAMS * (len(own) + 1)].reshape(-1, GRAMS)])
+    grams are sorted and hold all that share a context of the lowest order.  Lower orders count in how many
+    contexts an n-gram occurs; each order has discounts for counts of one, two and more.  Below the lowest, all bytes are equally likely.
+    """
+    orders = [(grams, counts)]
+    for order in range(ORDER - 1, LEAST_ORDER - 1, -1):
+        orders.append(np.unique(orders[-1][0] & ((1 << 8 * order) - 1), return_counts=True))
+    chance = np.full(len(asked), 1 / 256)
+    for order, (known, c) in zip(range(LEAST_ORDER, ORDER + 1), reversed(orders), strict=True):
+        n = [max(int((c == k).sum()), 1) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = np.array([0, *(min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k) for k in (1, 2, 3))])[np.minimum(c, 3)]
+        contexts, of = np.unique(known >> 8, return_inverse=True)
+        total, spared = np.bincount(of, c, len(contexts)), np.bincount(of, off, len(contexts))
+        own = asked & ((1 << 8 * order) - 1)
+        at, seen = _find(known, own)
+        context, met = _find(contexts, own >> 8)
+        if len(known):
+            new = (np.where(seen, (c - off)[at], 0) + spared[context] * chance) / total[context]
+            chance = np.where(met, new, chance)
+    return np.log(chance)
+
+
+def train(trusted: DataFrame) -> DataFrame:
+    """(lang, piece, gram, n): how often each n-gram occurs in trusted(lang, text)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, _, texts in _by_language(batch):
+                grams, n = _distinct(texts)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(_piece(grams), pa.int32()), pa.array(grams), pa.array(n)],
+                                                 names=["lang", "piece", "gram", "n"])
 
+    return stored(trusted.select("lang", "text").mapInArrow(count, "lang string, piece int, gram bigint, n bigint")
+                  .groupBy("lang", "piece", "gram").agg(F.sum("n").alias("n")), "grams")
 
-def with_perplexity(docs: DataFrame, model: tuple[dict[str, int], np.ndarray], column: str = "perplexity") -> DataFrame:
-    """docs with how surprising each whole text is to its language's model, per letter; null where it has under four bytes."""
-    table = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, logs = table.value
-        for batch in batches:
-            model = np.array([own.get(x, 0) for x in batch["lang"].to_pylist()], np.int64)
-            result = np.full(len(batch), np.nan)
-            for row, data, offsets in text_slices(batch["text"]):
-                place = np.repeat(model[row:row + len(offsets) - 1], np.diff(offsets))
-                whole = _whole(offsets, len(data))
-                sums = np.concatenate([[0], np.cumsum(np.where(whole, logs[place, _grams(data)], 0), dtype=np.float64)])
-                n = np.diff(offsets) - ORDER + 1
-                result[row:row + len(n)] = np.where(n > 0, np.exp(-np.diff(sums[offsets]) / np.maximum(n, 1)), np.nan)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(result, from_pandas=True)], names=[*batch.schema.names, column])
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Batches with names that are the same whenever the same rows are read."""
+    for k, batch in enumerate(batches):
+        yield f"{TaskContext.get().partitionId()}-{k}", batch
 
-    from pyspark.sql.types import DoubleType, StructType
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields]).add(column, DoubleType()))
+def with_perplexity(docs: DataFrame, model: DataFrame, column: str = "perplexity") -> DataFrame:
+    """docs(lang, text, ...) with how surprising each whole text is to its language's model, per byte; null where it has none.
+
+    In a language without trusted text all bytes are equally likely.  docs are read twice and must
+    come in the same order each time, as stored tables do; otherwise an error is raised.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch in _blocks(batches):
+            for lang, _, texts in _by_language(batch):
+                grams, _ = _distinct(texts)
+                piece = _piece(grams)
+                own = [(k, grams[piece == k]) for k in np.unique(piece)]
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(own), pa.string()), "piece": pa.array([k for k, _ in own], pa.int32()), "block": [block] * len(own),
+                    "size": pa.array([len(x) for _, x in own], pa.int64()), "asked": pa.array([_pack(x) for _, x in own], pa.binary())})
+
+    def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
+        order = np.argsort(known["gram"].to_numpy())
+        grams, counts = known["gram"].to_numpy()[order], known["n"].to_numpy()[order]
+        sizes = asked["size"].to_pylist()
+        parts = [_unpack(x.as_py(), n) for x, n in zip(asked["asked"], sizes, strict=True)]
+        every, at = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_inverse=True)
+        logs = np.split(kneser_ney(grams, counts, every).astype("<f4")[at], np.cumsum(sizes)[:-1]) if parts else []
+        return asked.append_column("logs", pa.array([x.tobytes() for x in logs], pa.binary())).select(["block", "lang", "size", "asked", "logs"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, batch in _blocks(batches):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(batch)
+            yield pa.RecordBatch.from_pydict({"block": [block], "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
+        if len(packed) != 1:
+            raise ValueError("The documents came in another order when they were read again; store them first.")
+        rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_all().combine_chunks()
+        langs = np.array(answers["lang"].to_pylist(), object)
+        result = np.full(len(rows), np.nan)
+        for lang, own, texts in _by_language(rows.to_batches()[0]):
+            mine = answers.take(pa.array(np.flatnonzero([x == lang for x in langs]), pa.int64()))
+            grams = np.concatenate([np.zeros(0, np.int64), *(_unpack(x.as_py(), n) for x, n in zip(mine["asked"], mine["size"].to_pylist(), strict=True))])
+            logs = np.concatenate([np.zeros(0, "<f4"), *(np.frombuffer(x.as_py(), "<f4") for x in mine["logs"])])
+            order = np.argsort(grams)
+            grams, logs = grams[order], logs[order]
+            for row, data, offsets in text_slices(texts):
+                distinct, of = np.unique(_grams(data, offsets), return_inverse=True)
+                at, known = _find(grams, distinct)
+                if not known.all():
+                    raise ValueError("The documents came in another order when they were read again; store them first.")
+                sums = np.concatenate([[0], np.cumsum(logs[at][of], dtype=np.float64)])
+                n = np.diff(offsets)
+                result[own[row:row + len(n)]] = np.where(n > 0, np.exp(-np.diff(sums[offsets]) / np.maximum(n, 1)), np.nan)
+        return rows.append_column(column, pa.array(result, from_pandas=True))
+
+    # Null languages are equal here, which cogrouping by key respects.
+    asked = docs.select("lang", "text").mapInArrow(ask, "lang string, piece int, block string, size bigint, asked binary")
+    answers = (model.groupBy("lang", "piece").cogroup(asked.groupBy("lang", "piece"))
+               .applyInArrow(answer, "block string, lang string, size bigint, asked binary, logs binary"))
+    return (docs.mapInArrow(pack, "block string, rows binary").groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInArrow(score, StructType([*docs.schema.fields]).add(column, DoubleType())))
 
 
 def _trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -154,18 +218,18 @@ def judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataF
     Text is trusted where labels(doc_id, quality) has quality 1.  Four fifths of it train the model.  The
     limit is that quantile of the perplexities of the other trusted documents of the same language and about the same
     length, as short clean texts vary far more than long ones; a language without any takes the largest limit of all.
-    Texts that are null or too short to score are not accepted.  Without trusted text nothing
+    Null and empty texts are not accepted.  Without trusted text nothing
     can be judged, and every text that has a score is accepted.
     """
     ids = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    model = train(_trusted(texts, ids.where(~held_out)))
+    trusted = stored(_trusted(texts, ids).withColumn("held_out", held_out), "trusted")
+    model = train(trusted.where("NOT held_out"))
     band = F.least(F.floor(F.log2(F.greatest(F.octet_length(F.col("text").cast("string")), F.lit(1)))), F.lit(BANDS - 1)).cast("int")
     found: dict[str | None, dict] = {}
     for lang, every, length, n, limit in (
-            with_perplexity(texts, model).withColumn("band", band).drop("text").join(ids.where(held_out), "doc_id")
-            .where("perplexity IS NOT NULL").rollup(F.struct("lang").alias("of"), "band")
+            with_perplexity(trusted.where("held_out"), model).withColumn("band", band).where("perplexity IS NOT NULL").rollup(F.struct("lang").alias("of"), "band")
             .agg(F.grouping("band").alias("every"), F.count("*").alias("n"), F.percentile_approx("perplexity", quantile, 10000).alias("limit"))
             .where("of IS NOT NULL").select("of.lang", "every", "band", "n", "limit").collect()):
         found.setdefault(lang, {})[None if every else length] = n, limit

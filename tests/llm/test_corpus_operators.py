@@ -197,8 +197,32 @@ def test_long_junk_is_not_excused_by_short_texts(spark):
 
 
 def test_kneser_ney_sums_to_one():
-    counts = np.random.default_rng(2).poisson(0.05, language_model.GRAMS)
-    assert np.exp(language_model.kneser_ney(counts)).reshape(-1, language_model.CLASSES).sum(1) == pytest.approx(1, abs=1e-4)
+    data = np.frombuffer(words(400, 2).encode(), np.uint8)
+    grams, counts = np.unique(language_model._grams(data, np.array([0, len(data)])), return_counts=True)
+    for context in (int(grams[50]) >> 8, int.from_bytes(b"#bcde"), int.from_bytes(b"#####")):
+        own = language_model._piece(grams) == language_model._piece(np.array([context << 8]))
+        logs = language_model.kneser_ney(grams[own], counts[own], (context << 8) + np.arange(256))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-6)
+
+
+def test_every_language_and_script_has_its_own_model(spark):
+    # Made-up words in twenty languages, one of them null; junk has words of the same length from random letters.
+    drawn = random.Random(7)
+    docs, labels = [], []
+    for lang in range(20):
+        letters = [chr(0x430 + k) for k in range(32)] if lang % 2 else [chr(0x4e00 + 7 * k) for k in range(60)]
+        known = ["".join(drawn.choices(letters, k=4)) for _ in range(30)]
+        for k in range(60):
+            text = " ".join(drawn.choices(known, k=60))
+            if k % 6 == 0:
+                text = " ".join("".join(drawn.choices(letters, k=4)) for _ in range(60))
+            docs.append((len(docs), text, f"l{lang}" if lang else None))
+            labels.append((len(labels), int(k % 6 > 0)))
+    rows = language_model.judged(spark.createDataFrame(docs, "doc_id bigint, text string, lang string"),
+                                 spark.createDataFrame(labels, "doc_id bigint, quality int")).collect()
+    assert len(rows) == len(docs)
+    assert not any(r.accepted for r in rows if not labels[r.doc_id][1])
+    assert np.mean([r.accepted for r in rows if labels[r.doc_id][1]]) > 0.9
 
 
 def test_mix_comes_near_its_targets(spark):
