@@ -257,6 +257,13 @@ def test_personal_data_spans(spark):
                                                  (4, "phone:5:22"): 1, (5, ""): 1, (6, ""): 2, (7, ""): 1})
 
 
+def test_long_secrets_are_proposed(spark):
+    # A made-up token.
+    text = "token: eyJ" + "a1B2" * 100 + " end"
+    found = personal_data.candidates(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).where(F.col("kind") == list(personal_data.PATTERNS).index("secret"))
+    assert [(r["first"], r["last"], r["rule"]) for r in found.collect()] == [(7, 410, 1)]
+
+
 def test_pipeline_keeps_document_columns(spark, data_dir):
     import corpus_pipeline
 
