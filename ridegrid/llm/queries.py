@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridegrid.llm import chat_format, decontamination, embedding_links, jaccard_join, language_model, mixing, sharding
+from ridegrid.llm import (chat_format, decontamination, embedding_links, jaccard_join, language_model, manifest, mixing, page_text, sharding,
+                          whitening)
 from ridegrid.llm import personal_data as personal
 from ridegrid.llm import token_archive as archive
 from ridegrid.llm import toxicity as toxicity_model
@@ -97,3 +99,29 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda k: F.size(F.filter("spans", lambda s: s["base"] & (s["kind"] == k))).cast("bigint")
     return found.select("doc_id", *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal.BASE)],
                         F.sha2(personal.digest(F.filter("spans", lambda s: s["base"])), 256).alias("base_sha256"), personal.digest(F.col("spans")).alias("spans"))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, without menus, adverts and other boilerplate."""
+    return page_text.page_texts(_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the first eight principal components, in units of their deviation."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"), most=8)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's proof in a Merkle manifest by source, tried on altered copies of a fifth of the documents.
+
+    Altered copies have A-Z lower-cased; verified tells whether what was checked leads to the root.
+    """
+    docs = read_table(spark, folder, "documents")
+    columns = lambda text: manifest.row_digest(*[F.col(c) for c in ("doc_id", "source", "lang", "n_chars")], text)
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    made = manifest.built(docs.select("source", F.col("doc_id").alias("key"), columns(F.col("text")).alias("digest"), F.when(altered, columns(lower)).alias("tried")))
+    siblings = F.array_join(F.transform("path", lambda level: F.concat(level["before"], level["after"])), "")
+    return (manifest.proofs(made).withColumn("folded_root", manifest.folded(F.coalesce("tried", "digest"), F.col("path")))
+            .select(F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", F.lit(made.root).alias("root"),
+                    F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == made.root).alias("verified")))
