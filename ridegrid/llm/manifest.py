@@ -132,9 +132,8 @@ def _down(nodes: DataFrame, records: DataFrame) -> DataFrame:
 def proofs(manifest: Manifest) -> DataFrame:
     """Each leaf with its columns, subroot and path: the digests before and after its own at each level, from the leaf up."""
     lone = manifest.lone
-    start = (lone.limit(0) if manifest.root is None else lone.sparkSession.range(1)).select(
-        F.lit(0).cast("bigint").alias("place"), F.lit(manifest.root).cast("string").alias("digest"),
-        F.array().cast("array<struct<before:string,after:string>>").alias("path"))
+    start = lone.sparkSession.createDataFrame([] if manifest.root is None else [(0, manifest.root, [])],
+                                              "place bigint, digest string, path array<struct<before:string,after:string>>")
     for _ in range(manifest.levels):
         start = _down(start, manifest.records)
     tops = stored(start.select(F.col("place").alias("tree"), "digest", F.col("digest").alias("subroot"), "path")
