@@ -9,6 +9,12 @@
       Find the range's monthly files on the latest listing page, stage them,
       enrich them with the range's weather and merge them into the target.
 
+  python -m ridegrid fetch --start YYYY-MM-DD --end YYYY-MM-DD --target PATH --staging PATH
+                           --listing URL --zones URL --weather URL [--place NAME] [--key-variable NAME]
+      Fetch everything a range needs from these addresses, enrich and merge it into the
+      target, and show every request.  The weather key is read from the environment
+      variable named by --key-variable (WEATHER_KEY unless given).
+
   python -m ridegrid requests --tables DIR --target-root PATH --staging PATH
       Serve every valid requested run of DIR/run_requests.parquet, writing
       each requested target under target-root.
@@ -24,11 +30,14 @@ from __future__ import annotations
 import argparse
 import hashlib
 import logging
+import os
 import sys
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from ridegrid.vocab import DEFAULT_LOCATION
+
 
 def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
@@ -48,6 +57,11 @@ def main(argv: list[str] | None = None) -> int:
     for a in ("--tables", "--start", "--end", "--target", "--staging"):
         r.add_argument(a, required=True)
     r.add_argument("--origin")
+    f = sub.add_parser("fetch")
+    for a in ("--start", "--end", "--target", "--staging", "--listing", "--zones", "--weather"):
+        f.add_argument(a, required=True)
+    f.add_argument("--place", default=DEFAULT_LOCATION)
+    f.add_argument("--key-variable", default="WEATHER_KEY")
     q = sub.add_parser("requests")
     for a in ("--tables", "--target-root", "--staging"):
         q.add_argument(a, required=True)
@@ -71,6 +85,15 @@ def main(argv: list[str] | None = None) -> int:
             flatten_hourly(read_table(spark, args.tables, RESPONSES)), args.start, args.end,
             args.target, args.staging, origin=args.origin)
         print(f"saved {shape.n_rows} rows, {shape.n_columns} columns")
+    elif args.command == "fetch":
+        from ridegrid.plans.fetched_run import Addresses, run_from_addresses
+
+        report = run_from_addresses(
+            spark, args.start, args.end, args.target, args.staging,
+            Addresses(args.listing, args.zones, args.weather, args.place),
+            api_key=os.environ.get(args.key_variable))
+        report.requests.orderBy("kind", "url").show(1000, truncate=False)
+        print(f"saved {report.saved.n_rows} rows, {report.saved.n_columns} columns")
     elif args.command == "requests":
         from ridegrid.functions.text import file_month_start, file_month_text
         from ridegrid.sources.files import scan_parquet_files

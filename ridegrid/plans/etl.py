@@ -110,17 +110,26 @@ def staged_trip_paths(spark: SparkSession, pages: DataFrame, start: str, end: st
         if r["status"] != 200:
             log.warning("skipping %s: status %s", r["file_url"], r["status"])
     paths = [r["path"] for r in rows if r["status"] == 200]
-    if paths and check_schema:
-        checked = {r.path: (r.valid, r.problems) for r in
-                   parquet_footers(spark, paths).groupBy("path").agg(
-                       F.bool_and(F.col("problems") == "").alias("valid"),
-                       F.max("problems").alias("problems")).collect()}
-        for p in dict.fromkeys(paths):
-            valid, problems = checked.get(p, (False, "no Parquet data"))
-            if not valid:
-                log.warning("excluding %s from the load: %s", p, problems)
-        paths = [p for p in paths if checked.get(p, (False, ""))[0]]
-    return paths
+    if not check_schema:
+        return paths
+    rows_in = loadable_files(spark, paths)
+    return [p for p in paths if p in rows_in]
+
+
+def loadable_files(spark: SparkSession, paths: list[str]) -> dict[str, int]:
+    """Row counts of the staged files that can be enriched, by path; others are logged.
+
+    Only footers are read: a file needs the eight required columns in accepted types.
+    """
+    if not paths:
+        return {}
+    checked = {r.path: r for r in parquet_footers(spark, paths).groupBy("path").agg(
+        F.sum("n_rows").alias("n_rows"), F.max("problems").alias("problems")).collect()}
+    for p in dict.fromkeys(paths):
+        problems = checked[p].problems if p in checked else "no Parquet data"
+        if problems:
+            log.warning("excluding %s from the load: %s", p, problems)
+    return {p: r.n_rows for p, r in checked.items() if not r.problems}
 
 
 def extract_trip_files(spark: SparkSession, pages: DataFrame, start: str, end: str,
