@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridegrid.llm.storage import stored
 from ridegrid.llm.words import mix, text_slices, word_hashes
 
 BITS = 20
@@ -56,13 +57,27 @@ class FtrlProximal:
         self.n[at] += slope * slope
 
 
-def train(rows: DataFrame, most_rows: int = 20000, passes: int = 4, least_seen: int = 4) -> tuple[np.ndarray, np.ndarray]:
-    """(cells, weights) other than 0, learnt from rows(text, toxic).
+def sample(docs: DataFrame, known: DataFrame, most_texts: int) -> DataFrame:
+    """(text, toxic) of at most most_texts distinct texts of docs(doc_id, text) with a label in known(doc_id, toxic).
 
-    Learns from at most most_rows rows, those with the smallest text hashes, in one task:
-    the bound keeps that task the same however large the corpus is.  Cells in fewer than least_seen
-    of them are left out, as they would only name single texts.  Rows with a null label are
-    left out; without any row the model is empty.
+    The texts with the smallest hashes are taken, each once however often it is copied; it counts as toxic if one
+    of its labels says so.  Hashes and labels alone are shuffled to choose them; then only the chosen texts move.
+    """
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    labelled = stored(texts.select("doc_id", "hash").join(known.where("toxic IS NOT NULL"), "doc_id").groupBy("hash").agg(F.max("toxic").cast("int").alias("toxic")), "labelled")
+    # Hashes are spread evenly, so this bound leaves little more than what is asked for.
+    share = min(1.0, 1.2 * most_texts / max(labelled.count(), 1))
+    near = labelled.where(F.col("hash") <= F.lit(min(int((share - 0.5) * 2 ** 64), 2 ** 63 - 1)))
+    chosen = near.orderBy("hash").limit(most_texts)
+    return texts.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.first("text").alias("text"), F.first("toxic").alias("toxic"))
+
+
+def train(docs: DataFrame, known: DataFrame, most_texts: int = 20000, passes: int = 4, least_seen: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """(cells, weights) other than 0, learnt from the labelled texts of `sample`.
+
+    They are learnt in one task: the bound keeps that task the same however large the corpus is.  Cells
+    in fewer than least_seen of them are left out, as they would only name single texts.  Without any label
+    the model is empty.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [(cells.astype(np.int32), batch["toxic"][row].as_py()) for batch in batches for row, cells in features(batch["text"])]
@@ -78,9 +93,7 @@ def train(rows: DataFrame, most_rows: int = 20000, passes: int = 4, least_seen:
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["cell", "weight"])
 
-    sample = (rows.where("toxic IS NOT NULL").select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"))
-              .orderBy(F.xxhash64("text"), "text", "toxic").limit(most_rows))
-    found = sample.coalesce(1).mapInArrow(learn, "cell bigint, weight double").collect()
+    found = sample(docs, known, most_texts).select("text", "toxic").coalesce(1).sortWithinPartitions("text").mapInArrow(learn, "cell bigint, weight double").collect()
     return np.array([r[0] for r in found], np.int64), np.array([r[1] for r in found])
 
 
@@ -110,9 +123,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """(doc_id, held_out, score, predicted) for every row of docs(doc_id, text).
 
     Learns from the rows of labels(doc_id, toxic) outside the held-out fold; a document
-    with several labels counts as toxic if one says so.  Without labels all score 0.5.
+    with several labels counts as toxic if one says so.  Without labels all score 0.5.  Whole texts
+    are scored, however long, repeated rows each; other columns are ignored.
     """
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = train(docs.select("doc_id", F.col("text").cast("string")).join(known, "doc_id"), **options)
+    model = train(docs.select("doc_id", F.col("text").cast("string")), known, **options)
     return scored(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                                       (F.col("score") >= 0.5).cast("int").alias("predicted"))
