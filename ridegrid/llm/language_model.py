@@ -2,8 +2,9 @@
 
 The model is an interpolated modified Kneser-Ney model of six bytes.  The n-grams of all trusted
 text are counted in a table that is dealt out by language and context, so it may grow with the
-corpus.  Documents are packed in blocks.  Each block asks the table once for every n-gram that it holds, and
-the answers are joined to the block.
+corpus.  Documents are packed in blocks.  Each block asks the table once for every n-gram that it
+holds, and the answers are joined to the block.  Every piece of the table goes to as many tasks as
+the number of blocks calls for, so no task answers for the whole corpus.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +27,19 @@ ORDER = 6
 #: The lowest order; its contexts decide in which piece of the table all longer n-grams are.
 LEAST_ORDER = 3
 PIECES = 64
+#: Bytes of text in a block; each row counts as a few more.
+BLOCK_BYTES = 16 << 20
+ROW_BYTES = 64
+#: Partitions of documents whose questions about a piece of the table may meet in one task.
+PARTITIONS_A_SHARE = 32
 FILTER_BITS = 24
 #: Lengths are told apart by powers of two, up to the longest string.
 BANDS = 32
 #: Held-out documents from which on a band's own limit stands alone.
 ENOUGH = 100
 
+_REORDERED = "The documents came in another order when they were read again; store them first."
+
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ORDER bytes that end at each byte, as a number; zeros stand before the beginning of a text."""
@@ -47,13 +56,13 @@ def _piece(grams: np.ndarray) -> np.ndarray:
     return (mix(context.astype(np.uint64)) % np.uint64(PIECES)).astype(np.int64)
 
 
-def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str | None, np.ndarray, pa.Array]]:
-    """(language, rows, texts) for each language of a batch."""
-    langs = batch["lang"].dictionary_encode()
+def _by_language(rows: pa.StructArray) -> Iterator[tuple[str | None, np.ndarray, pa.Array]]:
+    """(language, places, texts) for each language of rows(lang, text)."""
+    langs = rows.field("lang").dictionary_encode()
     code = langs.indices.fill_null(-1).to_numpy(zero_copy_only=False)
     for k in np.unique(code):
-        rows = np.flatnonzero(code == k)
-        yield None if k < 0 else langs.dictionary[int(k)].as_py(), rows, batch["text"].take(pa.array(rows))
+        at = np.flatnonzero(code == k)
+        yield None if k < 0 else langs.dictionary[int(k)].as_py(), at, rows.field("text").take(pa.array(at))
 
 
 def _distinct(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,85 +113,125 @@ def kneser_ney(grams: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.n
     return np.log(chance)
 
 
+def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.StructArray]:
+    """The `row` column in runs of about `size` bytes of text; a longer text makes a run of its own.
+
+    Only the texts decide where runs end, not how Spark batches the rows or what other columns come along.
+    """
+    held, free = [], size
+    for batch in batches:
+        rows = batch["row"]
+        ends = np.cumsum(pc.binary_length(rows.field("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES)
+        begin = 0
+        while begin < len(rows):
+            before = ends[begin - 1] if begin else 0
+            end = max(int(np.searchsorted(ends, before + free, "right")), begin if held else begin + 1)
+            if end > begin:
+                held.append(rows.slice(begin, end - begin))
+                free -= int(ends[end - 1] - before)
+                begin = end
+            if begin < len(rows):
+                yield pa.concat_arrays(held)
+                held, free = [], size
+    if held:
+        yield pa.concat_arrays(held)
+
+
 def train(trusted: DataFrame) -> DataFrame:
-    """(lang, piece, gram, n): how often each n-gram occurs in trusted(lang, text)."""
+    """(lang, piece, size, grams, counts): how often each n-gram occurs in trusted(row), a struct with lang and text.
+
+    grams are packed in order, counts as their running sum.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang, _, texts in _by_language(batch):
+        for block in blocks(batches):
+            for lang, _, texts in _by_language(block):
                 grams, n = _distinct(texts)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(_piece(grams), pa.int32()), pa.array(grams), pa.array(n)],
                                                  names=["lang", "piece", "gram", "n"])
 
-    return stored(trusted.select("lang", "text").mapInArrow(count, "lang string, piece int, gram bigint, n bigint")
-                  .groupBy("lang", "piece", "gram").agg(F.sum("n").alias("n")), "grams")
-
+    def pack(piece: pa.Table) -> pa.Table:
+        order = np.argsort(piece["gram"].to_numpy())
+        grams, counts = piece["gram"].to_numpy()[order], piece["n"].to_numpy()[order]
+        return pa.table({"lang": piece["lang"][:1], "piece": piece["piece"][:1], "size": pa.array([len(grams)], pa.int64()),
+                         "grams": [_pack(grams)], "counts": [_pack(np.cumsum(counts))]})
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Batches with names that are the same whenever the same rows are read."""
-    for k, batch in enumerate(batches):
-        yield f"{TaskContext.get().partitionId()}-{k}", batch
+    # Dealt out by piece at once, so that counting and packing need no shuffle of their own.
+    return stored(trusted.mapInArrow(count, "lang string, piece int, gram bigint, n bigint").repartition("lang", "piece")
+                  .groupBy("lang", "piece", "gram").agg(F.sum("n").alias("n"))
+                  .groupBy("lang", "piece").applyInArrow(pack, "lang string, piece int, size bigint, grams binary, counts binary"), "grams")
 
 
-def with_perplexity(docs: DataFrame, model: DataFrame, column: str = "perplexity") -> DataFrame:
-    """docs(lang, text, ...) with how surprising each whole text is to its language's model, per byte; null where it has none.
+def with_perplexity(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """docs(row), a struct with lang and text, with how surprising each whole text is to its language's model, per byte.
 
-    In a language without trusted text all bytes are equally likely.  docs are read twice and must
-    come in the same order each time, as stored tables do; otherwise an error is raised.
+    perplexity is null for null and empty texts.  In a language without trusted text all bytes are equally likely.
+    docs are read twice and must come in the same order each time, as stored tables do; otherwise an error is raised.
     """
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.StructArray]]:
+        return ((TaskContext.get().partitionId(), k, block) for k, block in enumerate(blocks(batches)))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in _blocks(batches):
-            for lang, _, texts in _by_language(batch):
+        for part, k, block in named(batches):
+            for lang, _, texts in _by_language(block):
                 grams, _ = _distinct(texts)
                 piece = _piece(grams)
-                own = [(k, grams[piece == k]) for k in np.unique(piece)]
+                own = [(p, grams[piece == p]) for p in np.unique(piece)]
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(own), pa.string()), "piece": pa.array([k for k, _ in own], pa.int32()), "block": [block] * len(own),
+                    "lang": pa.array([lang] * len(own), pa.string()), "piece": pa.array([p for p, _ in own], pa.int32()),
+                    "share": pa.array([part // PARTITIONS_A_SHARE] * len(own), pa.int32()), "block": [f"{part}-{k}"] * len(own),
                     "size": pa.array([len(x) for _, x in own], pa.int64()), "asked": pa.array([_pack(x) for _, x in own], pa.binary())})
 
     def answer(known: pa.Table, asked: pa.Table) -> pa.Table:
-        order = np.argsort(known["gram"].to_numpy())
-        grams, counts = known["gram"].to_numpy()[order], known["n"].to_numpy()[order]
+        empty = np.zeros(0, np.int64)
+        grams = _unpack(known["grams"][0].as_py(), known["size"][0].as_py()) if len(known) else empty
+        counts = np.diff(_unpack(known["counts"][0].as_py(), len(grams)), prepend=0) if len(known) else empty
         sizes = asked["size"].to_pylist()
         parts = [_unpack(x.as_py(), n) for x, n in zip(asked["asked"], sizes, strict=True)]
-        every, at = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_inverse=True)
-        logs = np.split(kneser_ney(grams, counts, every).astype("<f4")[at], np.cumsum(sizes)[:-1]) if parts else []
-        return asked.append_column("logs", pa.array([x.tobytes() for x in logs], pa.binary())).select(["block", "lang", "size", "asked", "logs"])
+        every, at = np.unique(np.concatenate([empty, *parts]), return_inverse=True)
+        # Three digits of each logarithm are plenty for a mean over a whole text.
+        logs = np.split(kneser_ney(grams, counts, every).astype("<f2")[at], np.cumsum(sizes)[:-1]) if parts else []
+        return asked.append_column("logs", pa.array([x.tobytes() for x in logs], pa.binary())).select(["block", "lang", "piece", "logs"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, batch in _blocks(batches):
+        for part, k, block in named(batches):
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            batch = pa.RecordBatch.from_arrays([block], ["row"])
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as out:
                 out.write_batch(batch)
-            yield pa.RecordBatch.from_pydict({"block": [block], "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"block": [f"{part}-{k}"], "rows": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
     def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
         if len(packed) != 1:
-            raise ValueError("The documents came in another order when they were read again; store them first.")
+            raise ValueError(_REORDERED)
         rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_all().combine_chunks()
-        langs = np.array(answers["lang"].to_pylist(), object)
+        block = rows["row"].combine_chunks() if isinstance(rows["row"], pa.ChunkedArray) else rows["row"]
+        found: dict[str | None, list[tuple[int, bytes]]] = {}
+        for lang, piece, logs in zip(answers["lang"].to_pylist(), answers["piece"].to_pylist(), answers["logs"], strict=True):
+            found.setdefault(lang, []).append((piece, np.frombuffer(logs.as_py(), "<f2")))
         result = np.full(len(rows), np.nan)
-        for lang, own, texts in _by_language(rows.to_batches()[0]):
-            mine = answers.take(pa.array(np.flatnonzero([x == lang for x in langs]), pa.int64()))
-            grams = np.concatenate([np.zeros(0, np.int64), *(_unpack(x.as_py(), n) for x, n in zip(mine["asked"], mine["size"].to_pylist(), strict=True))])
-            logs = np.concatenate([np.zeros(0, "<f4"), *(np.frombuffer(x.as_py(), "<f4") for x in mine["logs"])])
-            order = np.argsort(grams)
-            grams, logs = grams[order], logs[order]
-            for row, data, offsets in text_slices(texts):
-                distinct, of = np.unique(_grams(data, offsets), return_inverse=True)
-                at, known = _find(grams, distinct)
-                if not known.all():
-                    raise ValueError("The documents came in another order when they were read again; store them first.")
-                sums = np.concatenate([[0], np.cumsum(logs[at][of], dtype=np.float64)])
+        for lang, own, texts in _by_language(block):
+            slices = [(row, offsets, *np.unique(_grams(data, offsets), return_inverse=True)) for row, data, offsets in text_slices(texts)]
+            grams = np.unique(np.concatenate([np.zeros(0, np.int64), *(distinct for _, _, distinct, _ in slices)]))
+            given = np.concatenate([np.zeros(0, "<f2"), *(logs for _, logs in sorted(found.get(lang, []), key=lambda x: x[0]))])
+            if len(given) != len(grams):
+                raise ValueError(_REORDERED)
+            logs = np.empty(len(grams))
+            logs[np.argsort(_piece(grams), kind="stable")] = given
+            for row, offsets, distinct, of in slices:
+                sums = np.concatenate([[0], np.cumsum(logs[np.searchsorted(grams, distinct)][of])])
                 n = np.diff(offsets)
                 result[own[row:row + len(n)]] = np.where(n > 0, np.exp(-np.diff(sums[offsets]) / np.maximum(n, 1)), np.nan)
-        return rows.append_column(column, pa.array(result, from_pandas=True))
+        return rows.append_column("perplexity", pa.array(result, from_pandas=True))
 
+    texts = docs.select(F.struct("row.lang", "row.text").alias("row"))
+    shares = -(-texts.rdd.getNumPartitions() // PARTITIONS_A_SHARE)
+    asked = texts.mapInArrow(ask, "lang string, piece int, share int, block string, size bigint, asked binary")
     # Null languages are equal here, which cogrouping by key respects.
-    asked = docs.select("lang", "text").mapInArrow(ask, "lang string, piece int, block string, size bigint, asked binary")
-    answers = (model.groupBy("lang", "piece").cogroup(asked.groupBy("lang", "piece"))
-               .applyInArrow(answer, "block string, lang string, size bigint, asked binary, logs binary"))
+    key = ["lang", "piece", "share"]
+    answers = (model.withColumn("share", F.explode(F.array(*[F.lit(k) for k in range(max(shares, 1))]))).groupBy(*key).cogroup(asked.groupBy(*key))
+               .applyInArrow(answer, "block string, lang string, piece int, logs binary"))
     return (docs.mapInArrow(pack, "block string, rows binary").groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(score, StructType([*docs.schema.fields]).add(column, DoubleType())))
+            .applyInArrow(score, StructType([*docs.schema.fields]).add("perplexity", DoubleType())))
 
 
 def _trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -212,31 +261,36 @@ def limits_by_length(found: dict[int | None, tuple[int, float]]) -> list[float]:
     return limits
 
 
-def judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataFrame:
-    """docs(doc_id, text, lang, ...) with perplexity, limit and accepted.
+def judgements(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataFrame:
+    """(row, perplexity, limit, accepted) for every row of docs(doc_id, text, lang, ...), a struct of all its columns.
 
     Text is trusted where labels(doc_id, quality) has quality 1.  Four fifths of it train the model.  The
     limit is that quantile of the perplexities of the other trusted documents of the same language and about the same
-    length, as short clean texts vary far more than long ones; a language without any takes the largest limit of all.
-    Null and empty texts are not accepted.  Without trusted text nothing
-    can be judged, and every text that has a score is accepted.
+    length, as short clean texts vary far more than long ones.  A language without trusted text to
+    compare with cannot be judged: its limit is infinite and its texts are accepted.  Null and empty texts are not accepted.
     """
     ids = labels.where("quality = 1 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("lang").cast("string"), F.col("text").cast("string"))
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    trusted = stored(_trusted(texts, ids).withColumn("held_out", held_out), "trusted")
-    model = train(trusted.where("NOT held_out"))
-    band = F.least(F.floor(F.log2(F.greatest(F.octet_length(F.col("text").cast("string")), F.lit(1)))), F.lit(BANDS - 1)).cast("int")
+    trusted = stored(_trusted(texts, ids).select(F.struct("lang", "text").alias("row"), held_out.alias("held_out")), "trusted")
+    model = train(trusted.where("NOT held_out").select("row"))
+    band = F.least(F.floor(F.log2(F.greatest(F.octet_length(F.col("row.text").cast("string")), F.lit(1)))), F.lit(BANDS - 1)).cast("int")
     found: dict[str | None, dict] = {}
     for lang, every, length, n, limit in (
-            with_perplexity(trusted.where("held_out"), model).withColumn("band", band).where("perplexity IS NOT NULL").rollup(F.struct("lang").alias("of"), "band")
+            with_perplexity(trusted.where("held_out").select("row"), model).select("row.lang", band.alias("band"), "perplexity").where("perplexity IS NOT NULL")
+            .rollup(F.struct("lang").alias("of"), "band")
             .agg(F.grouping("band").alias("every"), F.count("*").alias("n"), F.percentile_approx("perplexity", quantile, 10000).alias("limit"))
             .where("of IS NOT NULL").select("of.lang", "every", "band", "n", "limit").collect()):
         found.setdefault(lang, {})[None if every else length] = n, limit
     limits = {lang: limits_by_length(own) for lang, own in found.items()}
-    most = [max(own) for own in zip(*limits.values(), strict=True)] or [float("inf")] * BANDS
     table = docs.sparkSession.createDataFrame([*limits.items()], "of string, limits array<double>")
-    rows = with_perplexity(docs.drop("perplexity", "limit", "accepted"), model)
-    return (rows.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of")), "left").drop("of")
-            .withColumn("limit", F.get(F.coalesce("limits", F.array(*map(F.lit, most))), F.coalesce(band, F.lit(0)))).drop("limits")
+    rows = with_perplexity(docs.select(F.struct("*").alias("row")), model)
+    return (rows.join(F.broadcast(table), F.col("row.lang").eqNullSafe(F.col("of")), "left")
+            .select("row", "perplexity", F.coalesce(F.get("limits", F.coalesce(band, F.lit(0))), F.lit(float("inf"))).alias("limit"))
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(False))))
+
+
+def judged(docs: DataFrame, labels: DataFrame, quantile: float = 0.999) -> DataFrame:
+    """docs with perplexity, limit and accepted of `judgements`, which replace columns of these names."""
+    new = ["perplexity", "limit", "accepted"]
+    return judgements(docs, labels, quantile).select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in new], *new)
