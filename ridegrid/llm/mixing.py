@@ -122,10 +122,11 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     are never taken.  Equal rows share one draw, so results don't depend on how rows are
     dealt to tasks.  The driver sees one total for each source.
     """
-    own = [c for c in docs.columns if c not in ("text", "source", "unit", "copies", "size", "source_size", "target", "times")]
+    # Columns that only come along have names that no working column has.
+    own = {c: f"own {c}" for c in docs.columns if c not in ("text", "source", "unit", "copies", "size", "source_size", "target", "times")}
     rows = docs.select(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("unit"), word_count(F.col("text").cast("string")).alias("size"),
-                       F.col("source").cast("string").alias("source"), *[F.col(f"`{c}`") for c in own])
-    units = stored(rows.groupBy("unit", "size", "source").agg(F.count("*").alias("copies"), *[F.first(f"`{c}`").alias(c) for c in own]), "units")
+                       F.col("source").cast("string").alias("source"), *[F.col(f"`{c}`").alias(name) for c, name in own.items()])
+    units = stored(rows.groupBy("unit", "size", "source").agg(F.count("*").alias("copies"), *[F.first(f"`{name}`").alias(name) for name in own.values()]), "units")
     sizes = {r[0]: r[1] for r in units.groupBy("source").agg(F.sum(F.col("size") * F.col("copies"))).collect()}
     goal = targets(sizes, weights, share, most)
     goals = docs.sparkSession.createDataFrame(
@@ -139,13 +140,11 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     return (due.join(drawn, "unit", "left").withColumn("total", total)
             .withColumn("times", F.transform(F.sequence(F.lit(1).cast("bigint"), F.col("copies")),
                                              lambda k: F.floor(F.col("total") / F.col("copies")) + (k <= F.col("total") % F.col("copies")).cast("bigint")))
-            .drop("due", "rate", "whole", "chance", "taken", "total"))
+            .select("unit", "copies", "size", "source", "source_size", "target", "times", *[F.col(f"`{name}`").alias(c) for c, name in own.items()]))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of the mix, with the columns of docs, each as often as mix_plan takes it."""
-    unit = "mix unit"
-    plan = mix_plan(docs, **options).select(F.col("unit").alias(unit), F.aggregate("times", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("mix times"))
-    rows = docs.withColumn(unit, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])).dropDuplicates([unit])
-    return (rows.join(plan, unit).withColumn("mix turn", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("mix times"))))
-            .where("`mix turn` > 0").select(*[F.col(f"`{c}`") for c in docs.columns]))
+    plan = mix_plan(docs, **options).select("unit", F.aggregate("times", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("times"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("unit")).dropDuplicates(["unit"])
+    return rows.join(plan.where("times > 0"), "unit").select("row", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("times")))).select("row.*")

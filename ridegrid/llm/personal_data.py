@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.storage import stored
 
+#: Common given names of the four languages, in alphabetical order.
+GIVEN_NAMES = (
+    "Alexander Alejandro Alice Andreas Angela Anna Antoine Antonio Barbara Camille Carlos Carmen Catherine Charles Christine Claire Claudia "
+    "Daniel David Diego Dorothy Elena Elizabeth Emily Emma Francisco Frank Gabriel Hans Heinrich Helen Isabel James Javier Jennifer Jessica "
+    "Johannes John Jose Joseph Juan Julia Julien Karen Katharina Klaus Laura Linda Louis Lucas Luis Manuel Maria Marie Martin Mary Mathieu "
+    "Matthew Michael Miguel Nancy Nathalie Nicolas Pablo Patricia Paul Peter Philippe Pierre Richard Robert Rosa Sabine Sarah Sophie Stefan "
+    "Susan Thomas Ursula Veronique William Wolfgang").split()
 #: Possessive repeats and look-behinds keep matching linear in the text; they match what the plain forms do.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -23,6 +30,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "local_phone": r"(?<![0-9+(] ?)\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "secret": r"(?<![A-Za-z0-9_+/=-])[A-Za-z0-9_+/=-]{24,}+(?![A-Za-z0-9_+/=-])",
+    "person": rf"(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)})(?:\x20\p{{Lu}}\.)?\x20\p{{Lu}}\p{{Ll}}++(?!\p{{L}})",
 }
 BASE = ("email", "ip", "card", "phone")
 #: A text without this can't hold the kind.
@@ -33,7 +41,8 @@ GAZETTEER = {
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
     "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
     "local_phone": r"^\([2-9]",
-    "secret": r"^(?:AKIA|ghp_|xox|sk_|eyJ)",
+    "secret": r"^(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|npm_|pypi-|xox[abps]-|[sr]k_(?:live|test)_|SG\.|ya29|eyJ)",
+    "person": r"^(?!(?:Paul|Peter|Martin|Frank|Rosa) (?:The|And|Der|Die|Das|Le|La|El|Los)$)",
 }
 CONTEXT = {
     "email": r"(?i)\b(?:e-?mail|contact|write|from|to)\b",
@@ -42,6 +51,7 @@ CONTEXT = {
     "phone": r"(?i)\b(?:phone|tel|call|fax|mobile)\b",
     "local_phone": r"(?i)\b(?:phone|tel|call|fax|mobile)\b",
     "secret": r"(?i)\b(?:token|key|secret|password|passwd)\b\W*$",
+    "person": r"(?i)\b(?:name|contact|dear|mrs?|ms|dr|from|to|author|patient|herr|frau|monsieur|madame|se\u00f1ora?)\b\W*$",
 }
 AGAINST = r"(?i)\b(?:version|order|isbn|invoice|page|build)\W*$"
 BEFORE = 24
@@ -153,8 +163,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     weights = logistic(rows[:, 1:-1], label_model(kinds, votes, counts), counts) if len(rows) else np.zeros(len(shape) + 1)
     score = sum((F.col(c) * float(w) for c, w in zip(shape, weights, strict=False)), F.lit(float(weights[-1])))
     base = (F.col("kind") < len(BASE)) & (F.col("rule") == 1)
-    # A span that breaks the rule of its kind needs all other labelers to be added.
-    added = (score > 0) & ((F.col("rule") == 1) | ((F.col("gazetteer") == 1) & (F.col("context") == 1)))
+    # What breaks the rule of its kind, such as a number without a valid check digit, is never personal.
+    added = (score > 0) & (F.col("rule") == 1)
     return (found.withColumn("base", base).withColumn("kept", F.coalesce(base | added, F.lit(False)))
             .groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(F.when(F.col("kept"), F.struct("first", "kind", "last", "base")))).alias("spans"))
             .drop("row"))
