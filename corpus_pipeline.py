@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.llm.decontamination import decontaminated
 from ridegrid.llm.jaccard_join import similar_documents
-from ridegrid.llm.language_model import judged
+from ridegrid.llm.language_model import judgements
 from ridegrid.llm.mixing import mixed
 from ridegrid.llm.sharding import shuffled_into_shards
 from ridegrid.llm.storage import stored
@@ -24,17 +24,17 @@ SHARDS = 40
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that read unlike trusted text of their language."""
-    return judged(docs, read_table(spark, folder, "labels")).where("accepted").select(*docs.columns)
+    return judgements(docs, read_table(spark, folder, "labels")).where("accepted").select("row.*")
 
 
 def keep_one_of_alike(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group that shares most five-word shingles.
 
-    Rows without a doc_id stay where they are alone or where their whole group has none.
+    doc_ids are to be unique: rows that share one, or have none, stay or go together, but for exact repeats.
     """
     groups = similar_documents(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
