@@ -83,6 +83,23 @@ def row_hash(df: DataFrame):
     return F.xxhash64(*cols)
 
 
+def row_digest(df: DataFrame) -> list:
+    """Two 64-bit hashes that together tell rows apart: equal rows have equal ones.
+
+    Every column is hashed with whether it is NULL, since a plain hash skips NULLs, and lists as JSON, which
+    shows the places of NULLs within them.  By chance alone two different rows of 10^12 agree once in 10^14 tables.
+    """
+    cols = []
+    for name, dtype in df.dtypes:
+        c = F.col(name)
+        if dtype in ("double", "float"):
+            c = F.when(c == 0, F.lit(0.0).cast(dtype)).otherwise(c)
+        elif dtype.startswith(("array", "struct")):
+            c = F.to_json(c, {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        cols += [c, F.col(name).isNull()]
+    return [F.xxhash64(F.lit(seed), *cols) for seed in (1, 2)]
+
+
 def approx_distinct_rows(df: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """Estimated number of distinct rows (all columns), without a shuffle of rows.
 

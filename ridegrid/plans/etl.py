@@ -33,7 +33,8 @@ from ridegrid.operators.runs import month_windows, validate_run_requests
 from ridegrid.operators.sizing import bounded_broadcast
 from ridegrid.operators.weather import (feed_metadata, flatten_hourly, response_outcome,
                                         weather_coverage)
-from ridegrid.sinks.dataset import Shape, read_dataset, store
+from ridegrid.sinks.dataset import (MONTH_COLUMN, Shape, adopt_months, partition_folders, pickup_month,
+                                    read_dataset, store)
 from ridegrid.sources.fetch import Transport, stage_files
 from ridegrid.sources.files import parquet_footers, scan_parquet_files
 from ridegrid.vocab import DEFAULT_LOCATION, PICKUP_RAW, WEATHER_MEASURES
@@ -325,22 +326,31 @@ def requested_batches(runs: DataFrame, trips: DataFrame, zones: DataFrame,
             F.max("start_day").alias("last_start"), F.min("end_day").alias("first_end")),
         MAX_BROADCAST_RANGES)
     day = F.to_date(nearest_hour(wall_clock(F.col(PICKUP_RAW))))
-    keyed = trips.withColumn("_hour_day", day)
-    with_weather = (keyed.join(ranges, F.col("file_month") == F.col("month"))
-                    .filter(F.col("_hour_day").between(F.col("range_start"), F.col("range_end")))
-                    .select("target_path", F.lit(True).alias("_weather"), *trips.columns))
-    without_weather = (keyed.join(bounds, F.col("file_month") == F.col("month"))
-                       .filter(F.col("_hour_day").isNull()
-                               | (F.col("_hour_day") < F.col("last_start"))
-                               | (F.col("_hour_day") > F.col("first_end")))
-                       .select("target_path", F.lit(False).alias("_weather"), *trips.columns))
-    # One enrichment pass for both kinds; the measures of rows stored without
-    # weather are blanked afterwards.
-    both = with_weather.unionByName(without_weather).drop("file_month")
-    enriched = enrich_trips(both, zones, hourly)
-    masked = enriched.withColumns({m: F.when(F.col("_weather"), F.col(m))
-                                   for m in WEATHER_MEASURES}).drop("_weather")
-    return masked.dropDuplicates()
+    enriched = enrich_trips(trips.withColumn("_day", day), zones, hourly)
+    columns = [c for c in enriched.columns if c not in ("file_month", "_day")]
+    # Each trip counts with its weather and as it is stored where its day was not asked for; a trip
+    # without any reading is the same either way.
+    found = F.greatest(*[F.col(m).isNotNull() for m in WEATHER_MEASURES])
+    bare = enriched.withColumn("_always", ~found).withColumns(
+        {m: F.lit(None).cast(enriched.schema[m].dataType) for m in WEATHER_MEASURES})
+    # All rows are made distinct here, once, and only then copied for the targets.
+    rows = (enriched.filter(found).withColumns({"_always": F.lit(False), "_weather": F.lit(True)})
+            .unionByName(bare.withColumn("_weather", F.lit(False)))
+            .groupBy(*columns, "_weather", "_day")
+            .agg(F.collect_set("file_month").alias("_months"), F.bool_or("_always").alias("_always")))
+
+    def copies(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("_month", F.explode("_months"))
+        covered_days = (dated.filter("_weather").join(ranges, F.col("_month") == F.col("month"))
+                        .filter(F.col("_day").between(F.col("range_start"), F.col("range_end"))))
+        other_days = (dated.filter("NOT _weather").join(bounds, F.col("_month") == F.col("month"))
+                      .filter(F.col("_always") | F.col("_day").isNull() | (F.col("_day") < F.col("last_start"))
+                              | (F.col("_day") > F.col("first_end"))))
+        return covered_days.select("target_path", *columns).unionByName(other_days.select("target_path", *columns))
+
+    # Only a row that several months' files hold can reach one target twice.
+    return (copies(rows.filter(F.size("_months") == 1))
+            .unionByName(copies(rows.filter(F.size("_months") > 1)).dropDuplicates()))
 
 
 def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
@@ -353,9 +363,9 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
 
     Invalid requests are logged, written to quarantine_dir when given, and
     write nothing.  The batches of all runs are computed in one job and
-    written to scratch (shared storage) grouped by target; each target then
-    gets one de-duplicated save, so there is one writer per target and every
-    target is readable throughout.
+    written to scratch (shared storage) grouped by target and month.  A target that holds
+    nothing yet takes its folders over as they are; any other gets one de-duplicated save.
+    There is one writer per target and every target is readable throughout.
     """
     checked = validate_run_requests(runs)
     invalid_rows = checked.filter(~F.col("valid"))
@@ -368,14 +378,21 @@ def run_all_requests(spark: SparkSession, runs: DataFrame, trips: DataFrame,
     if scratch is None:
         from ridegrid.session import scratch_path
         scratch = scratch_path(spark, "requested-batches")
-    batches.hint("rebalance", "target_path").write.partitionBy("target_path").parquet(scratch)
+    # One job writes the rows of all targets, each in the per-month layout.
+    (batches.withColumn(MONTH_COLUMN, pickup_month()).hint("rebalance", "target_path", MONTH_COLUMN)
+     .write.partitionBy("target_path", MONTH_COLUMN).parquet(scratch))
     # Read back with the written schema so target paths stay text.
     stored = spark.read.schema(batches.schema).parquet(scratch)
+    rows_of = {r[0]: r[1] for r in stored.groupBy("target_path").count().collect()}
+    folders = partition_folders(spark, scratch, "target_path")
     shapes = {}
-    targets = [r[0] for r in stored.select("target_path").distinct().collect()]
-    for target in sorted(targets):
-        batch = stored.filter(F.col("target_path") == target).drop("target_path")
-        shapes[target] = store(batch, resolve_target(target), layout, distinct_batch=True)
+    for target in sorted(rows_of):
+        path = resolve_target(target)
+        if layout == "by_month" and adopt_months(spark, folders[target], path):
+            shapes[target] = Shape(rows_of[target], len(batches.columns) - 1)
+        else:
+            batch = stored.filter(F.col("target_path") == target).drop("target_path")
+            shapes[target] = store(batch, path, layout, distinct_batch=True)
     return shapes
 
 
