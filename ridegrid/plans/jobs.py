@@ -81,8 +81,17 @@ def filter_month_range(spark: SparkSession, folder: str, start: str = EXAMPLE_ST
     return L.filter_month_range(extract_links(spark, folder), start, end)
 
 
-def quarantine_bad_links(spark: SparkSession, folder: str) -> DataFrame:
-    return L.quarantine_bad_links(extract_links(spark, folder))
+def _set_aside(rows: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write rows to a side table, by default a new one in the scratch folder, and read it back."""
+    spark = rows.sparkSession
+    path = path or scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def quarantine_bad_links(spark: SparkSession, folder: str, side_table: str | None = None) -> DataFrame:
+    """Dataset links without a readable month, written to the side table; manifests go on without them."""
+    return _set_aside(L.quarantine_bad_links(extract_links(spark, folder)), side_table, "quarantined-links")
 
 
 def absolute_url(spark: SparkSession, folder: str, origin: str = EXAMPLE_ORIGIN) -> DataFrame:
@@ -217,8 +226,12 @@ def route_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return W.route_by_status(_t(spark, folder, RESPONSES))
 
 
-def validate_weather_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return W.validate_responses(_t(spark, folder, RESPONSES))
+def validate_weather_responses(spark: SparkSession, folder: str, side_table: str | None = None) -> DataFrame:
+    """Each response's outcome and hours; malformed ones are written to the side table with their body."""
+    responses = _t(spark, folder, RESPONSES)
+    malformed = W.response_outcome(F.col("status"), F.col("body")) == "malformed"
+    _set_aside(responses.filter(malformed), side_table, "malformed-responses")
+    return W.validate_responses(responses)
 
 
 def days_per_response(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,8 +274,12 @@ def extract_weather(spark: SparkSession, folder: str, start: str = EXAMPLE_WEATH
 
 # Requested runs ---------------------------------------------------------------
 
-def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return RQ.validate_run_requests(_t(spark, folder, RUNS))
+def validate_run_requests(spark: SparkSession, folder: str, side_table: str | None = None) -> DataFrame:
+    """Each request's days and whether it can run; those that cannot are written to the side table as they came."""
+    runs = _t(spark, folder, RUNS)
+    checked = RQ.validate_run_requests(runs)
+    _set_aside(runs.join(checked.filter("NOT valid").select("run_id"), "run_id", "left_semi"), side_table, "invalid-requests")
+    return checked
 
 
 def month_windows(spark: SparkSession, folder: str) -> DataFrame:
