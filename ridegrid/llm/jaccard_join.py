@@ -162,6 +162,37 @@ def _alike(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, width: int, p
             .select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint"))
 
 
+def _across(tokens: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may reach the threshold.
+
+    Prefixes follow one global order, so what precedes a shared shingle in one set and occurs in no
+    other component is missing from the other set.  A set of a family whose own shingles alone put
+    it below the threshold therefore meets none of the family, however large that is.
+    """
+    token = Window.partitionBy("token")
+    enough = f"{100 + percent} * {{}} >= {percent} * ({{}})"
+    grouped = (tokens.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .withColumn("component", F.coalesce("component", "set_id")))
+    mixed = (grouped.withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
+             .where("low <> high")
+             .withColumn("rank", F.row_number().over(Window.partitionBy("set_id").orderBy("place")))
+             .withColumn("rest", F.col("n") - F.col("place") - 1)
+             .select("token", "set_id", "component", "n", "need", "rank", "rest"))
+    # The smallest partner that size allows is the easiest to reach.
+    able = (mixed.withColumn("least", F.greatest(F.min("n").over(token), F.ceil(F.col("n") * percent / 100)))
+            .where(enough.format("(rank + rest)", "n + least"))
+            .withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
+            .where("low <> high").drop("least", "low", "high"))
+    other = able.select("token", *[F.col(c).alias(f"{c}_b") for c in able.columns if c != "token"])
+    return (able.join(other, "token").where("set_id < set_id_b AND component <> component_b")
+            .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
+            .where(enough.format("(least(rank, rank_b) + least(rest, rest_b))", "n + n_b"))
+            .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("need"),
+                 F.min(F.least("rest", "rest_b")).alias("rest"), F.first(F.col("n") + F.col("n_b")).alias("sizes"))
+            .where("shared >= need").where(enough.format("(shared + rest)", "sizes")).select("a", "b"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of docs(doc_id, text).
 
@@ -177,27 +208,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     profiles = found.where("tokens IS NOT NULL").select("set_id", "profile").dropDuplicates(["set_id"])
     token = Window.partitionBy("token")
     # Most shingles of a prefix occur in one set only and end here.
-    tokens = stored(found.select("set_id", F.explode("tokens").alias("token"))
+    tokens = stored(found.select("set_id", F.posexplode("tokens").alias("place", "token"))
                     .withColumn("low", F.min("set_id").over(token)).withColumn("high", F.max("set_id").over(token))
-                    .where("low <> high").select("token", "set_id").distinct().join(nodes, "set_id"), "tokens")
+                    .where("low <> high").select("token", "place", "set_id").distinct().join(nodes, "set_id"), "tokens")
 
     near = f"100 * least(n, m) >= {percent} * greatest(n, m)"
     centred = (tokens.withColumn("top", F.max(F.struct("typical", "set_id", "n", "need")).over(token))
                .where("set_id <> top.set_id")
                .select(F.col("set_id").alias("a"), F.col("top.set_id").alias("b"), "n", F.col("top.n").alias("m"),
                        F.least("need", "top.need").alias("need")).where(near))
-    shared = lambda pairs: pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b")
-    first = stored(_alike(shared(centred), profiles, docs, width, percent), "alike")
-    known = connected_components(first)
-
-    grouped = (tokens.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
-               .select("token", "set_id", "n", "need", F.coalesce("component", "set_id").alias("component")))
-    mixed = (grouped.withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
-             .where("low <> high").drop("low", "high"))
-    other = mixed.select("token", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("need").alias("need_b"), F.col("component").alias("component_b"))
-    across = (mixed.join(other, "token").where("set_id < b AND component <> component_b").where(near)
-              .select(F.col("set_id").alias("a"), "b", F.least("need", "need_b").alias("need")))
-    second = _alike(shared(across), profiles, docs, width, percent)
+    proposed = centred.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b")
+    first = stored(_alike(proposed, profiles, docs, width, percent), "alike")
+    second = _alike(_across(tokens, connected_components(first), percent), profiles, docs, width, percent)
 
     reached = connected_components(first.unionByName(second)).withColumnRenamed("node", "set_id")
     classes = (found.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("least"))
