@@ -30,6 +30,8 @@ FILTER_BITS = 24
 #: Estimated partners for which a prefix asks for one more shared shingle, then again at each doubling.
 PARTNERS = 32
 MOST_SHARED = 12
+#: 64-bit words that mark which shingles a prefix holds.
+MARKS = 8
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -71,10 +73,10 @@ def _least_overlap(n: int, percent: int) -> int:
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(doc_id, set_id, n, need, typical, profile, tokens) of each document.
+    """(doc_id, set_id, n, need, typical, end, profile, tokens) of each document.
 
-    tokens is its prefix, need how many of them a partner must share, n the size of its
-    set and typical how common its shingles are on average.  Of equal sets in one task only
+    tokens is its prefix, end the place of its last one in the order of all shingles, need how many
+    a partner must share, n the size of its set and typical how common its shingles are on average.  Of equal sets in one task only
     the first brings its profile and tokens.
     """
     def every(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -93,7 +95,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             rows: dict[str, list] = {k: [] for k in schema.names}
             names = batch["doc_id"]
             for row, found in _sets(batch["text"], width):
-                n, need, typical, profile, tokens = len(found), 0, 0.0, None, None
+                n, need, typical, end, profile, tokens = len(found), 0, 0.0, 0, None, None
                 own = _set_id(found) if n else None
                 if n and own not in seen:
                     seen.add(own)
@@ -103,15 +105,17 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     free = n - _least_overlap(n, percent)
                     partners = np.maximum(2.0 ** (common[by[:free + 1]] / 4) - 1 - 4 * usual, 0).sum()
                     need = 1 + min(int(np.log2(1 + partners / PARTNERS)), MOST_SHARED - 1, n - free - 1)
+                    last = by[free + need - 1]
+                    end = (int(common[last]) << 55) | (int(found[last]) >> 9)
                     tokens = found[by[:free + need]].astype(np.int64)
                     profile = _profile(found).tobytes()
-                for key, value in zip(rows, (names[row], own, n, need, typical, profile, tokens), strict=True):
+                for key, value in zip(rows, (names[row], own, n, need, typical, end, profile, tokens), strict=True):
                     rows[key].append(value.as_py() if key == "doc_id" else value)
             yield pa.RecordBatch.from_pydict(rows, schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("n", pa.int32()), ("need", pa.int32()),
-                        ("typical", pa.float32()), ("profile", pa.binary()), ("tokens", pa.list_(pa.int64()))])
-    return docs.mapInArrow(build, "doc_id bigint, set_id bigint, n int, need int, typical float, profile binary, tokens array<bigint>")
+                        ("typical", pa.float32()), ("end", pa.int64()), ("profile", pa.binary()), ("tokens", pa.list_(pa.int64()))])
+    return docs.mapInArrow(build, "doc_id bigint, set_id bigint, n int, need int, typical float, end bigint, profile binary, tokens array<bigint>")
 
 
 def _alike(pairs: DataFrame, profiles: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -166,27 +170,33 @@ def _across(tokens: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different components that may reach the threshold.
 
     Prefixes follow one global order, so what precedes a shared shingle in one set and occurs in no
-    other component is missing from the other set.  A set of a family whose own shingles alone put
+    other component is missing from the other set; where a prefix ends first, all of it is so.  A set of a family whose own shingles alone put
     it below the threshold therefore meets none of the family, however large that is.
     """
-    token = Window.partitionBy("token")
+    token, own = Window.partitionBy("token"), Window.partitionBy("set_id")
     enough = f"{100 + percent} * {{}} >= {percent} * ({{}})"
     grouped = (tokens.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
     mixed = (grouped.withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
              .where("low <> high")
-             .withColumn("rank", F.row_number().over(Window.partitionBy("set_id").orderBy("place")))
+             .withColumn("rank", F.row_number().over(own.orderBy("place")))
              .withColumn("rest", F.col("n") - F.col("place") - 1)
-             .select("token", "set_id", "component", "n", "need", "rank", "rest"))
+             .withColumn("usable", F.count("*").over(own) + F.col("beyond"))
+             .select("token", "set_id", "component", "n", "need", "rank", "rest", "end", "usable",
+                     *[F.expr(f"bit_or(if(token & {MARKS - 1} = {k}, shiftleft(1L, int(token >> 8 & 63)), 0L))").over(own).alias(f"marks{k}")
+                       for k in range(MARKS)]))
     # The smallest partner that size allows is the easiest to reach.
     able = (mixed.withColumn("least", F.greatest(F.min("n").over(token), F.ceil(F.col("n") * percent / 100)))
             .where(enough.format("(rank + rest)", "n + least"))
             .withColumn("low", F.min("component").over(token)).withColumn("high", F.max("component").over(token))
             .where("low <> high").drop("least", "low", "high"))
     other = able.select("token", *[F.col(c).alias(f"{c}_b") for c in able.columns if c != "token"])
+    # A mark that the other set lacks stands for at least one shingle that it lacks.
+    lacking = lambda a, b: " - ".join(["", *[f"bit_count(marks{k}{a} & ~marks{k}{b})" for k in range(MARKS)]])
     return (able.join(other, "token").where("set_id < set_id_b AND component <> component_b")
             .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
             .where(enough.format("(least(rank, rank_b) + least(rest, rest_b))", "n + n_b"))
+            .where(enough.format(f"if(`end` <= end_b, usable{lacking('', '_b')}, usable_b{lacking('_b', '')})", "n + n_b"))
             .groupBy(F.col("set_id").alias("a"), F.col("set_id_b").alias("b"))
             .agg(F.count("*").alias("shared"), F.min(F.least("need", "need_b")).alias("need"),
                  F.min(F.least("rest", "rest_b")).alias("rest"), F.first(F.col("n") + F.col("n_b")).alias("sizes"))
@@ -204,7 +214,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     found = stored(prefixes(docs, width, percent), "prefixes")
-    nodes = found.where("tokens IS NOT NULL").select("set_id", "n", "need", "typical").dropDuplicates(["set_id"])
+    nodes = found.where("tokens IS NOT NULL").select("set_id", "n", "need", "typical", "end", (F.col("n") - F.size("tokens")).alias("beyond")).dropDuplicates(["set_id"])
     profiles = found.where("tokens IS NOT NULL").select("set_id", "profile").dropDuplicates(["set_id"])
     token = Window.partitionBy("token")
     # Most shingles of a prefix occur in one set only and end here.
