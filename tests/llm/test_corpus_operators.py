@@ -41,8 +41,21 @@ def shingle_set(text, width):
     return {tuple(found[k:k + width]) for k in range(max(1, len(found) - width + 1))} if found else set()
 
 
-def test_similar_documents_equal_brute_force(spark):
-    docs = corpus(spark)
+def family(spark):
+    """Made-up near copies of one text with one to six changed words, on both sides of the threshold."""
+    drawn, base = random.Random(8), words(150, 6).split()
+    rows = []
+    for k in range(240):
+        text = list(base)
+        for place in drawn.sample(range(len(text)), 1 + k % 6):
+            text[place] = f"w{drawn.randrange(40)}"
+        rows.append((k, " ".join(text[:len(text) - k % 3]), "en", "s1", "x"))
+    return spark.createDataFrame(rows, DOCS)
+
+
+@pytest.mark.parametrize("made", [corpus, family])
+def test_similar_documents_equal_brute_force(spark, made):
+    docs = made(spark)
     rows = [(r.doc_id, shingle_set(r.text, 4)) for r in docs.collect()]
     group = list(range(len(rows)))
     for a in range(len(rows)):
