@@ -43,3 +43,11 @@ def test_approx_distinct_close_to_exact(spark):
     exact = df.distinct().count()
     est = approx_distinct_rows(df).collect()[0][0]
     assert abs(est - exact) / exact < 0.02
+
+
+def test_tasks_of_a_large_table_hold_few_rows(spark, monkeypatch):
+    monkeypatch.setattr("ridegrid.operators.rows.ROWS_PER_TASK", 100)
+    rows = spark.range(4000).selectExpr("id % 2000 a", "cast(id % 2000 as string) b")
+    kept = distinct_rows(rows)
+    assert kept.count() == 2000
+    assert max(len(part) for part in kept.rdd.glom().collect()) < 150
