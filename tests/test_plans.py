@@ -171,3 +171,13 @@ def test_requests_enrich_before_copying_for_targets(spark, world):
     # A plan is written from the result down: the copy for each target stands above the distinct rows, which stand above the zones.
     assert plan.index("target_path") < plan.index("collect_set(file_month") < plan.index("LocationID")
     assert "target_path" not in plan[plan.index("collect_set(file_month"):].split("Join")[0]
+
+
+def test_requested_trips_cross_the_network_once(spark, world):
+    runs = spark.createDataFrame([(1, "2024-01-10", "2024-02-14", "/t/one"), (2, "2024-02-01", "2024-03-05", "/t/two")],
+                                 "run_id bigint, start_date string, end_date string, target_path string")
+    trips = spark.read.parquet(f"{world['tmp']}/files/yellow_tripdata_2024-02.parquet").withColumn("file_month", F.lit("2024-02-01").cast("date"))
+    plan = etl.requested_batches(runs, trips, world["zones"], world["hourly"])._jdf.queryExecution().executedPlan().toString()
+    # Trips are dealt out by month and part; copies for the targets stay where they are made.
+    assert plan.count("Exchange hashpartitioning(pickup_month") == 1
+    assert "Exchange hashpartitioning(target_path" not in plan.split("BroadcastExchange")[0]
