@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ridegrid.operators.enrich import enrich_trips
 from ridegrid.operators.links import file_manifest
 from ridegrid.operators.weather import flatten_hourly
-from ridegrid.plans.etl import extract_weather, loadable_files, origin_of, parse_range
-from ridegrid.sinks.dataset import Shape, store
+from ridegrid.plans.etl import dealt_by_month, extract_weather, loadable_files, origin_of, parse_range
+from ridegrid.sinks.dataset import Shape, has_data, store
 from ridegrid.sources.fetch import Transport, http_feed, stage_files
 from ridegrid.sources.files import scan_parquet_files, scan_zone_csv
 from ridegrid.vocab import DEFAULT_LOCATION, ZONE_KEY
@@ -94,6 +94,11 @@ def run_from_addresses(spark: SparkSession, start: str, end: str, target: str, s
     weather = answers.join(readings, "url", "left").select(F.lit("weather").alias("kind"), "url", "status", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
     paths = [files[url][1] for url in listed if files[url][1] in rows_in]
-    saved = store(enrich_trips(scan_parquet_files(spark, paths), zones, hourly), target, layout) if paths else Shape(0, 0)
+    saved = Shape(0, 0)
+    if paths:
+        trips = scan_parquet_files(spark, paths)
+        if layout == "by_month" and not has_data(spark, target):
+            trips = dealt_by_month(trips)
+        saved = store(enrich_trips(trips, zones, hourly), target, layout)
     log.info("saved %s..%s into %s: %s rows, %s columns", start, end, target, *saved)
     return Report(saved, spark.createDataFrame(report, REQUESTS_SCHEMA).unionByName(weather))

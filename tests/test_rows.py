@@ -2,6 +2,7 @@ import pytest
 
 from ridegrid.operators.rows import (approx_distinct_rows, distinct_rows, table_shape,
                                      union_by_name, union_by_position)
+from ridegrid.operators.sizing import deal_groups
 
 
 def test_distinct_null_nan_signed_zero(spark):
@@ -51,3 +52,11 @@ def test_tasks_of_a_large_table_hold_few_rows(spark, monkeypatch):
     kept = distinct_rows(rows)
     assert kept.count() == 2000
     assert max(len(part) for part in kept.rdd.glom().collect()) < 150
+
+
+def test_no_task_gets_two_parts_of_large_groups(spark, monkeypatch):
+    monkeypatch.setattr("ridegrid.operators.sizing.ROWS_PER_TASK", 100)
+    rows = spark.range(6000).selectExpr("nullif(id % 20, 0) g", "id")
+    dealt = deal_groups(rows, "g", {g or None: 300 for g in range(20)}, "id")
+    sizes = [len(part) for part in dealt.rdd.glom().collect()]
+    assert sum(sizes) == 6000 and len(sizes) == 60 and max(sizes) < 150
