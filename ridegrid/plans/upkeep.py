@@ -17,6 +17,7 @@ from ridegrid.functions.text import file_month_start, file_month_text
 from ridegrid.functions.timecols import nearest_hour, wall_clock
 from ridegrid.operators.enrich import enrich_trips
 from ridegrid.operators.links import extract_links, filter_dataset_links, parse_file_month
+from ridegrid.operators.rows import distinct_stored_rows
 from ridegrid.operators.sizing import MAX_BROADCAST_READINGS, bounded_broadcast
 from ridegrid.operators.weather import transform_weather
 from ridegrid.sinks.dataset import MONTH_COLUMN, Replaced, finish_months, in_months, read_dataset, replace_by_key, replace_months
@@ -44,7 +45,7 @@ def keyed_trips(trips: DataFrame, zones: DataFrame, hourly: DataFrame) -> DataFr
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     """The distinct enriched rows of a dataset that keeps trip keys."""
-    return read_dataset(spark, target).drop(TRIP_KEY).dropDuplicates()
+    return distinct_stored_rows(read_dataset(spark, target).drop(TRIP_KEY))
 
 
 def merge_revised_trips(revised: DataFrame, zones: DataFrame, hourly: DataFrame, target: str) -> Replaced:

@@ -1,6 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
-from ridegrid.operators.rows import (approx_distinct_rows, distinct_rows, table_shape,
+from ridegrid.operators.rows import (approx_distinct_rows, distinct_rows, distinct_stored_rows, table_shape,
                                      union_by_name, union_by_position)
 from ridegrid.operators.sizing import deal_groups
 
@@ -60,3 +61,12 @@ def test_no_task_gets_two_parts_of_large_groups(spark, monkeypatch):
     dealt = deal_groups(rows, "g", {g or None: 300 for g in range(20)}, "id")
     sizes = [len(part) for part in dealt.rdd.glom().collect()]
     assert sum(sizes) == 6000 and len(sizes) == 60 and max(sizes) < 150
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_stored_rows_become_distinct(spark, monkeypatch, most):
+    monkeypatch.setattr("ridegrid.operators.rows.MAX_BROADCAST_REPEATS", most)
+    rows = spark.range(50).selectExpr("id a", "if(id % 2 = 0, 0.0D, -0.0D) b", "nullif(id, 3) c")
+    rows = rows.unionByName(rows.filter("a < 5").withColumn("b", -F.col("b")))
+    assert sorted(map(repr, distinct_stored_rows(rows).collect())) == sorted(map(repr, distinct_rows(rows).collect()))
+    assert distinct_stored_rows(rows).count() == 50

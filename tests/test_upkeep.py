@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ridegrid.operators.enrich import enrich_trips
 from ridegrid.plans import upkeep
+from ridegrid.plans.etl import dealt_by_month
 from ridegrid.sinks import dataset as D
 from tests.builders import hourly_df, month_rows, zones_df
 
@@ -119,3 +120,15 @@ def test_audit_names_every_status(spark):
     found = {r.month: tuple(r)[1:] for r in upkeep.audit_stored_months(page, trips, stored).collect()}
     assert found == {date(2024, 1, 1): (1, 7, 0, "loaded"), date(2024, 2, 1): (2, 7, 4, "partial"), date(2024, 3, 1): (1, 7, 7, "to_load"),
                      date(2024, 4, 1): (0, 7, 7, "not_listed"), date(2024, 5, 1): (1, 0, 0, "no_file")}
+
+
+def test_corrections_move_rows_once(spark, tmp, monkeypatch):
+    monkeypatch.setattr("ridegrid.operators.sizing.ROWS_PER_TASK", 2)
+    target, zones, hourly = f"{tmp}/t", zones_df(spark), hourly_df(spark, ["2024-01"])
+    trips = trips_df(spark, "2024-01", "2024-02")
+    D.save_by_month(upkeep.keyed_trips(dealt_by_month(trips), zones, hourly), target)
+    written = []
+    monkeypatch.setattr(D, "replace_months", lambda df, *_: written.append(df._jdf.queryExecution().executedPlan().toString()))
+    upkeep.merge_revised_trips(trips.filter("VendorID = 2").withColumn("fare_amount", F.lit(9.0)), zones, hourly, target)
+    plan = written[0].split("InMemoryRelation")[0]
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
