@@ -20,7 +20,8 @@ from ridegrid.operators.links import extract_links, filter_dataset_links, parse_
 from ridegrid.operators.rows import distinct_stored_rows
 from ridegrid.operators.sizing import MAX_BROADCAST_READINGS, bounded_broadcast
 from ridegrid.operators.weather import transform_weather
-from ridegrid.sinks.dataset import MONTH_COLUMN, Replaced, finish_months, in_months, read_dataset, replace_by_key, replace_months
+from ridegrid.sinks.dataset import (MONTH_COLUMN, Replaced, finish_months, in_months, month_counts, new_rows, read_dataset, replace_by_key,
+                                    replace_months)
 from ridegrid.vocab import DROPOFF, DROPOFF_ID, DROPOFF_RAW, PICKUP, PICKUP_ID, PICKUP_RAW, WEATHER_MEASURES
 
 log = logging.getLogger(__name__)
@@ -93,7 +94,7 @@ def repair_missing_weather(spark: SparkSession, target: str, hourly: DataFrame)
         rows = stored.filter(in_months(months))
         joined = rows.join(readings, lacking & (hour == F.col("found_hour")), "left")
         filled = joined.withColumns({m: F.coalesce(F.col(m), F.col(f)) for m, f in zip(WEATHER_MEASURES, found)}).select(*stored.columns)
-        replace_months(filled.dropDuplicates(), target, months)
+        replace_months(new_rows(filled, None, month_counts(rows)), target, months)
     log.info("%s: %d rows got weather, %d still have none", target, *done)
     return done
 

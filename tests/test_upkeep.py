@@ -132,3 +132,13 @@ def test_corrections_move_rows_once(spark, tmp, monkeypatch):
     upkeep.merge_revised_trips(trips.filter("VendorID = 2").withColumn("fare_amount", F.lit(9.0)), zones, hourly, target)
     plan = written[0].split("InMemoryRelation")[0]
     assert plan.count("Exchange ") == 1 and "Join" not in plan
+
+
+def test_repaired_months_are_dealt_once(spark, tmp, monkeypatch):
+    target, zones, hourly = f"{tmp}/t", zones_df(spark), hourly_df(spark, ["2024-01"])
+    trips = trips_df(spark, "2024-01")
+    D.save_by_month(enrich_trips(dealt_by_month(trips), zones, hourly.limit(0)), target)
+    written = []
+    monkeypatch.setattr(upkeep, "replace_months", lambda df, *_: written.append(df._jdf.queryExecution().executedPlan().toString()))
+    upkeep.repair_missing_weather(spark, target, hourly)
+    assert written[0].count("Exchange hashpartitioning(_part") == 1 and "REBALANCE" not in written[0]
