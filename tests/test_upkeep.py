@@ -141,4 +141,4 @@ def test_repaired_months_are_dealt_once(spark, tmp, monkeypatch):
     written = []
     monkeypatch.setattr(upkeep, "replace_months", lambda df, *_: written.append(df._jdf.queryExecution().executedPlan().toString()))
     upkeep.repair_missing_weather(spark, target, hourly)
-    assert written[0].count("Exchange hashpartitioning(_part") == 1 and "REBALANCE" not in written[0]
+    assert written[0].count("Exchange hashpartitioning(pickup_month") == 1 and "REBALANCE" not in written[0]
