@@ -10,12 +10,14 @@ by table lookup and needs no other block.
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,109 +26,117 @@ from ridegrid.llm.words import text_slices
 
 CHECKPOINT = 128
 BLOCK_IDS = 1 << 18
-KNOWN_CHUNKS = 1 << 21
+#: Bytes of text whose distinct chunks are encoded together, and how many words the tokenizer gets at once.
+SLICE_BYTES = 1 << 24
+RUN_WORDS = 1 << 14
+#: Words remembered between calls; each takes about 40 bytes.
+KNOWN_WORDS = 1 << 20
 #: ASCII signs other than letters, digits and white space.
-SIGNS = string.punctuation.encode()
+SIGNS = string.punctuation
+#: Lower-case Latin letters that no normal form or case folding changes.
+LETTERS = "".join(c for c in map(chr, range(0x250)) if c.isalpha() and c.islower())
 BLOCK_SCHEMA = ("part int, first bigint, doc_ids array<bigint>, n_tokens array<bigint>, "
                 "checkpoints binary, payload binary")
 
 
-class _Slots(dict):
-    """Numbers new keys in the order in which they are asked for."""
-
-    def __init__(self):
-        self.new: list[bytes] = []
-
-    def __missing__(self, key: bytes) -> int:
-        self[key] = slot = len(self)
-        self.new.append(key)
-        return slot
-
-
-def _is_plain(text: str) -> bool:
-    """Whether it is lower-case Latin letters that no normal form or case folding changes."""
-    return text.isalpha() and text.islower() and max(text) < "\u0250"
+def _taken(ids: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stretches of ids one after another, and where each begins there (and the last one ends)."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)], ends
 
 
 class ChunkEncoder:
-    """Encodes texts through their white-space separated chunks, each distinct one once.
+    """Encodes texts through their white-space separated chunks, each distinct one of a call once.
 
     Only for byte-level tokenizers that drop white space and part letters from punctuation, so that
     words and the signs that close them encode alike anywhere, and that change plain lower-case
     letters in no way before their model sees them.  With lower_case, A-Z are folded first, which
-    suits tokenizers that lower-case anyway and makes more chunks equal.
+    suits tokenizers that lower-case anyway and makes more chunks equal.  Between calls only plain
+    words are remembered, in Arrow arrays and at most KNOWN_WORDS, or one call's if it has more.
     """
 
     def __init__(self, tokenizer_file: str, lower_case: bool):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer, self.lower_case = Tokenizer.from_file(tokenizer_file), lower_case
         self.letters_only = Tokenizer(self.tokenizer.model)
-        self.letters_only.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters_only.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, self.suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if self.suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(self.suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self.slots, self.n_ids = _Slots(), 0
-        self.ids, self.begins = np.zeros(1 << 16, np.uint32), np.zeros(1 << 16, np.int64)
-
-    def _encoded(self, chunks: list[bytes]) -> dict[bytes, list[int]]:
-        """The ids of each chunk; plain lower-case words skip the tokenizer's slow search for word bounds."""
-        texts = [c.decode() for c in chunks]
-        plain = [_is_plain(t) for t in texts]
-        rows = {}
-        for tokenizer, kind in ((self.letters_only, True), (self.tokenizer, False)):
-            found = tokenizer.encode_batch_fast([t for t, p in zip(texts, plain, strict=True) if p == kind], add_special_tokens=False)
-            rows.update(zip((c for c, p in zip(chunks, plain, strict=True) if p == kind), (x.ids for x in found), strict=True))
-        return rows
-
-    def _learn(self) -> None:
-        """Encode the new chunks; a word with closing signs joins the ids of both."""
-        slots, new = self.slots, self.slots.new
-        if not new:
-            return
-        parts = {}
-        for chunk in new:
-            word = chunk.rstrip(SIGNS)
-            if len(word) < len(chunk) and _is_plain(word.decode()[-1:]) and b"<|" not in chunk:
-                parts[chunk] = word, chunk[len(word):]
-        for part in chain.from_iterable(parts.values()):
-            slots[part]
-        slots.new = []
-        rows = self._encoded([c for c in new if c not in parts])
-
-        def known(chunk: bytes) -> list[int]:
-            if chunk not in rows:
-                slot = slots[chunk]
-                rows[chunk] = self.ids[self.begins[slot]:self.begins[slot + 1]].tolist()
-            return rows[chunk]
-
-        for chunk, (word, signs) in parts.items():
-            rows[chunk] = known(word) + known(signs)
-        sizes = [len(rows[c]) for c in new]
-        flat = np.fromiter(chain.from_iterable(rows[c] for c in new), np.uint32, sum(sizes))
-        while len(self.begins) <= len(slots):
-            self.begins = np.concatenate([self.begins, np.zeros_like(self.begins)])
-        while len(self.ids) < self.n_ids + len(flat):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.begins[len(slots) - len(new) + 1:len(slots) + 1] = self.n_ids + np.cumsum(sizes)
-        self.ids[self.n_ids:self.n_ids + len(flat)] = flat
-        self.n_ids += len(flat)
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self.slots) > KNOWN_CHUNKS:
+        self.known, self.ids = pa.array([], pa.large_string()), np.zeros(0, np.uint32)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Encode the plain words not known yet; the tokenizer sees many as one text."""
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
+        if len(self.known) + len(new) > KNOWN_WORDS:
             self._forget()
-        # Control tokens such as <|x|> are matched before lower-casing.
-        chunks = [(x.lower() if self.lower_case and b"<|" not in x else x).split() for x in texts]
-        counts = np.array([len(x) for x in chunks])
-        at = np.fromiter(map(self.slots.__getitem__, chain.from_iterable(chunks)), np.int64, counts.sum())
-        self._learn()
-        begins = self.begins[at]
-        lengths = self.begins[at + 1] - begins
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        flat = self.ids[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], lengths)]
-        return np.split(flat, ends[np.cumsum(counts)[:-1]])
+            new = words
+        ids = [self.ids]
+        for at in range(0, len(new), RUN_WORDS):
+            run = new.slice(at, RUN_WORDS)
+            text = pc.binary_join(pa.ListArray.from_arrays([0, len(run)], run), pa.scalar(" ", run.type))[0].as_py()
+            ids.append(np.array(self.letters_only.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32))
+        self.known, self.ids = pa.concat_arrays([self.known, new]), np.concatenate(ids)
+
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Known ids, and where those of each plain word begin and how many there are."""
+        self._learn(words)
+        ends = np.flatnonzero(self.ends_word[self.ids]) + 1
+        lengths = np.diff(ends, prepend=0)
+        at = pc.index_in(words, value_set=self.known).to_numpy()
+        return self.ids, (ends - lengths)[at], lengths[at]
+
+    def _others(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for any chunks, by the tokenizer's own search for word bounds."""
+        ids, lengths = [np.zeros(0, np.uint32)], []
+        for at in range(0, len(chunks), RUN_WORDS):
+            rows = [x.ids for x in self.tokenizer.encode_batch_fast(chunks.slice(at, RUN_WORDS).to_pylist(), add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(rows), np.uint32))
+            lengths += map(len, rows)
+        lengths = np.array(lengths, np.int64)
+        return np.concatenate(ids), np.cumsum(lengths) - lengths, lengths
+
+    def _distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct chunks in a row, and where each one's begin (and the last one's end)."""
+        closed = pc.match_substring_regex(chunks, f"^[{LETTERS}]+[{re.escape(SIGNS)}]+$")
+        words = pc.if_else(closed, pc.utf8_rtrim(chunks, SIGNS), chunks)
+        signs = pc.if_else(closed, pc.utf8_ltrim(chunks, LETTERS), "")
+        parts = pa.concat_arrays([words, signs]).dictionary_encode()
+        names = parts.dictionary
+        plain = pc.match_substring_regex(names, f"^[{LETTERS}]+$")
+        if not self.suffix:  # Then ids don't show where a word ends.
+            plain = pc.and_(plain, False)
+        words, others = self._words(names.filter(plain)), self._others(names.filter(pc.invert(plain)))
+        ids = np.concatenate([words[0], others[0]])
+        plain = plain.to_numpy(zero_copy_only=False)
+        begins, lengths = np.zeros(len(names), np.int64), np.zeros(len(names), np.int64)
+        begins[plain], lengths[plain] = words[1:]
+        begins[~plain], lengths[~plain] = others[1] + len(words[0]), others[2]
+        at = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids, ends = _taken(ids, begins[at], lengths[at])
+        return ids, ends[::2]
+
+    def encode(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        column = pa.array(texts, pa.large_string())
+        if self.lower_case:
+            # Control tokens such as <|x|> are matched before lower-casing.
+            column = pc.if_else(pc.match_substring(column, "<|"), column, pc.ascii_lower(column))
+        rows = pc.ascii_split_whitespace(column)
+        chunks = rows.flatten().dictionary_encode()
+        ids, begins = self._distinct(chunks.dictionary)
+        at, lengths = chunks.indices.to_numpy(), np.diff(begins)
+        bounds = rows.offsets.to_numpy()
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            own = at[begin:end]
+            yield _taken(ids, begins[own], lengths[own])[0]
 
 
 _ENCODERS: dict[tuple, ChunkEncoder] = {}
@@ -140,7 +150,7 @@ def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int, lower_case: boo
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, ChunkEncoder(*key))
         end = np.array([end_id], width).tobytes()
         for batch in batches:
-            for row, data, offsets in text_slices(batch["text"]):
+            for row, data, offsets in text_slices(batch["text"], SLICE_BYTES):
                 data = data.tobytes()
                 texts = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 ids = [x.astype(width).tobytes() + end for x in encoder.encode(texts)]

@@ -96,6 +96,21 @@ def test_chunks_encode_like_whole_texts():
         assert [x.tolist() for x in encoder.encode([t.encode() for t in texts])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_encoder_remembers_a_bounded_number_of_words(monkeypatch):
+    import os
+
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(token_archive, "KNOWN_WORDS", 100)
+    tokenizer, encoder = Tokenizer.from_file(file), token_archive.ChunkEncoder(file, lower_case=True)
+    letters = "abcdefghij"
+    for k in range(20):
+        text = " ".join(f"{letters[k % 10]}{letters[k // 10]}{a}{b}, x{k}" for a in letters[:5] for b in letters[:8])
+        assert [x.tolist() for x in encoder.encode([text.encode()])] == [tokenizer.encode(text, add_special_tokens=False).ids]
+        assert len(encoder.known) <= 100
+
+
 def test_archive_round_trip(spark, tmp):
     import os
 
